@@ -113,7 +113,7 @@ def nearest_time(listings: DataFrame, times: DataFrame, time_col: str, out_prefi
     )
 
     t = micros(time_col)
-    eff = F.coalesce(F.least(F.greatest(t, F.lit(t_min)), F.lit(t_max)), F.lit(t_max))
+    eff = F.when(t.isNull(), F.lit(t_max)).otherwise(F.least(F.greatest(t, F.lit(t_min)), F.lit(t_max)))
     probe = listings.withColumn("_t_eff", eff).withColumn("_jb", F.floor(F.col("_t_eff") / width).cast("long"))
     joined = probe.join(renamed, "_jb", "inner").filter(F.col("_t_eff").between(F.col("_lo"), F.col("_hi")))
     return joined.drop("_jb", "_lo", "_hi", "_t_eff")

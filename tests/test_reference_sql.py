@@ -1,0 +1,43 @@
+"""Jobs against independent DuckDB statements of what they return, on sf0.01."""
+
+import pytest
+
+from quotelake.plans import fx_reports, history_reports, listing_reports, run_reports, sql
+from tests.compare import assert_same_rows, duck
+
+# Statement name -> (job, key columns that identify a row, or None for a multiset).
+CASES = {
+    "tier_summary": (listing_reports.tier_summary, ["run_id", "ranking"]),
+    "rank_tier": (listing_reports.rank_tier_labels, None),
+    "short_number": (listing_reports.short_number_labels, None),
+    "normalize_int": (listing_reports.whole_number_listings, None),
+    "parse_timestamps": (listing_reports.parsed_times, None),
+    "time_gap": (listing_reports.quote_time_gap, None),
+    "duplicate_listings": (listing_reports.duplicate_listings, ["run_id", "id"]),
+    "price_band_violations": (listing_reports.price_band_violations, None),
+    "missed_runs": (run_reports.missed_runs, ["run_id"]),
+    "market_breadth_per_run": (listing_reports.market_breadth, ["run_id"]),
+    "top_n_assets": (listing_reports.top_n_assets, ["run_id", "id"]),
+    "cumulative_tier_summary": (listing_reports.cumulative_tier_summary, ["run_id", "ranking"]),
+    "asset_first_last_seen": (listing_reports.asset_first_last_seen, ["id"]),
+    "validate_fx_batch": (fx_reports.validate_fx_batch, ["run_id"]),
+    "latest_price_per_asset": (history_reports.latest_price_per_asset, ["id"]),
+    "late_quotes": (history_reports.late_quotes, ["run_id", "id"]),
+    "rank_movements": (history_reports.rank_movements, ["run_id", "id"]),
+    "price_change_since_last": (history_reports.price_change_since_last, ["run_id", "id"]),
+    "nearest_rate_conversion": (history_reports.nearest_rate_conversion, ["run_id", "id"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_statement(spark, sf001, name):
+    job, key = CASES[name]
+    cur = duck(sf001).execute(sql.statement(name))
+    cols = [d[0] for d in cur.description]
+    expected = cur.fetchall()
+    actual = job(spark, sf001).collect()
+    assert_same_rows(actual, expected, cols, key)
+
+
+def test_every_statement_has_a_case():
+    assert set(sql.names()) - {"one_listing_per_asset"} <= set(CASES)
