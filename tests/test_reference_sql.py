@@ -2,7 +2,7 @@
 
 import pytest
 
-from quotelake.plans import fx_reports, history_reports, listing_reports, run_reports, sql
+from quotelake.plans import collector_jobs, fx_reports, history_reports, listing_reports, run_reports, sql
 from tests.compare import assert_same_rows, duck
 
 # Statement name -> (job, key columns that identify a row, or None for a multiset).
@@ -26,6 +26,7 @@ CASES = {
     "rank_movements": (history_reports.rank_movements, ["run_id", "id"]),
     "price_change_since_last": (history_reports.price_change_since_last, ["run_id", "id"]),
     "nearest_rate_conversion": (history_reports.nearest_rate_conversion, ["run_id", "id"]),
+    "build_quote_facts": (collector_jobs.build_quote_facts, ["run_id", "id"]),
 }
 
 
