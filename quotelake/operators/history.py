@@ -54,6 +54,7 @@ def prior_best(
     in_bucket = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_in_bucket", F.max("_v").over(in_bucket))
 
+    # Aggregating the windowed rows reuses the window's partitioning: no second shuffle of df.
     per_bucket = df.groupBy(*keys, bucket).agg(F.max("_v").alias("_bucket_best"))
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, bucket, F.max("_bucket_best").over(earlier).alias("_earlier"))

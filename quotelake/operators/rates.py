@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.time import micros
+from quotelake.session import checkpoint_dir
 from quotelake.operators.history import prior_best, run_bucket
 
 # Width of the join buckets (seconds). The exploded interval table has at most
@@ -147,6 +148,14 @@ def latest_as_of(events: DataFrame, probes: DataFrame, keys: list[str], payload:
     return scanned.filter("_probe").select(*keys, "run_key", F.col("_best").getField("v").alias(out))
 
 
+def _stage(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate result that several branches read, in the
+    cluster's checkpoint folder, so it is computed once and survives the loss
+    of an executor."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def available_nearest(
     listings: DataFrame,
     events: DataFrame,
@@ -168,12 +177,14 @@ def available_nearest(
     late-dated one loaded after r; only those search the loaded rates within
     |M(r) - t| of their time, through the same bucket join.
     """
-    times = rate_times(events)
+    events = _stage(events)
+    times = _stage(rate_times(events))
+    listings = _stage(listings)
     near = nearest_time(listings, times.select("rate_us", "first_key"), time_col, out_prefix="_n")
 
     runs = listings.select("run_id", "run_key", "run_bucket").distinct()
-    newest = _running_max_time(events, runs)
-    near = near.join(newest, ["run_id", "run_key"], "inner").filter(F.col("_newest_us").isNotNull())
+    newest = _stage(_running_max_time(events, runs))
+    near = _stage(near.join(newest, ["run_id", "run_key"], "inner").filter(F.col("_newest_us").isNotNull()))
 
     t = micros(time_col)
     loaded = F.col("_n_first_key") <= F.col("run_key")
@@ -201,7 +212,7 @@ def available_nearest(
     fixed = rare.drop("_jb", "_t").dropDuplicates(list(listing_keys)).join(found, list(listing_keys), "left").withColumn(
         "_pick", F.coalesce("_found", "_newest_us")
     ).drop("_found")
-    picked = settled.unionByName(fixed)
+    picked = _stage(settled.unionByName(fixed))
 
     pairs = picked.select("run_id", "run_key", "run_bucket", F.col("_pick").alias("rate_us")).distinct()
     valued = latest_as_of(events, pairs, ["rate_us"], "exchange_rate", "exchange_rate").select(
