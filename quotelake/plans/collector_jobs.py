@@ -29,8 +29,8 @@ from quotelake.plans.warehouse import Warehouse
 from quotelake.session import new_job_dir
 
 
-def _warehouse(spark: SparkSession, name: str) -> Warehouse:
-    return Warehouse(spark, new_job_dir(spark, name)).create_tables()
+def _warehouse(spark: SparkSession, name: str, landed: Landed) -> Warehouse:
+    return Warehouse(spark, new_job_dir(spark, name), landed.runs()).create_tables()
 
 
 def _all_runs(landed: Landed) -> DataFrame:
@@ -45,8 +45,8 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the six warehouse tables (empty, declared columns, run partitioning)
     if absent; creating them again leaves them as they are. Returns table_name,
     exists and row_count."""
-    Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "create")
+    landed = Landed.read(spark, data_dir)
+    wh = _warehouse(spark, "create", landed)
     wh.create_tables()
     return wh.row_counts()
 
@@ -55,7 +55,7 @@ def stage_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the normalised listings of every run with an accepted FX batch;
     other runs are skipped and reported (``_skipped_runs`` beside the tables)."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "stage")
+    wh = _warehouse(spark, "stage", landed)
     batches = fx_batches(landed.fx)
     accepted = batches.filter("accepted").select("run_id")
     wh.write_runs("stg_quotes", staging_rows(landed.snapshots, accepted))
@@ -68,7 +68,7 @@ def load_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the currency dimension, then one rate row per run with an accepted
     batch; rejected batches are written to ``_rejected_batches``."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "rates")
+    wh = _warehouse(spark, "rates", landed)
     batches = fx_batches(landed.fx).checkpoint(eager=True)
     wh.append("dim_currency", currency_rows(batches))
     wh.write_runs("fact_rate", rate_rows(batches))
@@ -81,7 +81,7 @@ def load_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_currency_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert each currency code of an accepted batch once into the currency dimension."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "currency")
+    wh = _warehouse(spark, "currency", landed)
     batches = fx_batches(landed.fx)
     for _ in range(2):  # a second load finds every code present and adds nothing
         have = wh.read("dim_currency").select("currency_id")
@@ -99,7 +99,7 @@ def _staged_listings(landed: Landed) -> DataFrame:
 def load_asset_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert each asset of the staged runs once, with its identity from its earliest staged run."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "assets")
+    wh = _warehouse(spark, "assets", landed)
     rows = asset_rows(_staged_listings(landed))
     have = wh.read("dim_asset").select("id")
     wh.append("dim_asset", rows.join(have, "id", "left_anti").checkpoint(eager=True))
@@ -110,7 +110,7 @@ def build_quote_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote facts over all runs in one plan: deduplicated staged listings, their
     price change since the newest earlier fact, and the nearest loaded rate."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "facts")
+    wh = _warehouse(spark, "facts", landed)
     batches = fx_batches(landed.fx)
     events = rate_events(rate_rows(batches), landed.runs())
     facts = fact_rows(_staged_listings(landed), events, None)
@@ -121,7 +121,7 @@ def build_quote_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_tier_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier facts of every staged run (written even for runs without quote facts)."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "tiers")
+    wh = _warehouse(spark, "tiers", landed)
     wh.write_runs("fact_tier", tier_rows(_staged_listings(landed)))
     return wh.read("fact_tier")
 
@@ -132,7 +132,7 @@ def backfill_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     Skipped runs are written to ``_skipped_runs`` beside the tables.
     """
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "backfill")
+    wh = _warehouse(spark, "backfill", landed)
     report = process_runs(wh, landed, _all_runs(landed))
     report.write.mode("append").parquet(wh.root + "/_skipped_runs")
     return wh.row_counts().select("table_name", "row_count")
@@ -162,7 +162,7 @@ def run_collector_once(spark: SparkSession, data_dir: str, run_id: str | None =
     else:
         row = runs.filter(F.col("run_id") == run_id).select("run_key").first()
         key = row["run_key"] if row else None
-    wh = _warehouse(spark, "once")
+    wh = _warehouse(spark, "once", landed)
     if key is None:
         return _fact_columns(wh.read("fact_quote")).limit(0)
     run_id = key["run_id"]
@@ -186,7 +186,7 @@ def catch_up_new_runs(spark: SparkSession, data_dir: str, cutoff=None) -> DataFr
         span = runs.agg(F.min("logical_date").alias("a"), F.max("logical_date").alias("b")).first()
         cutoff = span["a"] + (span["b"] - span["a"]) / 2
     c = F.lit(cutoff.isoformat() if hasattr(cutoff, "isoformat") else str(cutoff)).cast("timestamp_ntz")
-    wh = _warehouse(spark, "catchup")
+    wh = _warehouse(spark, "catchup", landed)
     process_runs(wh, landed, runs.filter(F.col("logical_date") < c).select("run_id"))
     newer = runs.filter(F.col("logical_date") >= c).select("run_id")
     process_runs(wh, landed, newer).write.mode("append").parquet(wh.root + "/_skipped_runs")
@@ -223,7 +223,7 @@ def resume_backfill_after_stop(spark: SparkSession, data_dir: str, stop_day: int
     chunk number ``stop_day``, default the middle one), restart it, and return
     the final quote facts, which equal an uninterrupted backfill's."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "resume")
+    wh = _warehouse(spark, "resume", landed)
     n_days = landed.runs().select(F.date_trunc("week", "logical_date").alias("d")).distinct().count()
     target = n_days // 2 if stop_day is None else stop_day
     seen = {"days": 0, "stopped": False}
@@ -239,8 +239,7 @@ def resume_backfill_after_stop(spark: SparkSession, data_dir: str, stop_day: int
         backfill_in_chunks(wh, landed, after_step=crash)
     except _Stop:
         pass
-    restarted = Warehouse(spark, wh.root)
-    restarted._made = set(wh._made)
+    restarted = Warehouse(spark, wh.root, landed.runs()).adopt(wh)
     backfill_in_chunks(restarted, landed)
     return _fact_columns(restarted.read("fact_quote"))
 
@@ -249,7 +248,7 @@ def purge_staging_run(spark: SparkSession, data_dir: str, run_id: str | None = N
     """Stage every run, then delete run ``run_id`` (default: the latest staged
     run) from staging twice; returns the staging rows left."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "purge")
+    wh = _warehouse(spark, "purge", landed)
     accepted = fx_batches(landed.fx).filter("accepted").select("run_id")
     wh.write_runs("stg_quotes", staging_rows(landed.snapshots, accepted))
     if run_id is None:
@@ -264,7 +263,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a full backfill, empty staging, assets, quote and tier facts and drop
     the two currency tables, twice. Returns table_name, exists, row_count."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "reset")
+    wh = _warehouse(spark, "reset", landed)
     process_runs(wh, landed, _all_runs(landed))
     for _ in range(2):
         for name in ("stg_quotes", "dim_asset", "fact_quote", "fact_tier"):

@@ -1,31 +1,48 @@
 """The warehouse: six Parquet tables in one folder.
 
-Fact tables and staging are partitioned by ``run_id``: a run's output is
-replaced with a dynamic partition overwrite, so rerunning a run never doubles
-it, and a filter on ``run_id`` prunes to that run's files. The two dimensions
-are unpartitioned and only ever appended to, through an anti join.
-
-A warehouse removes files only where it wrote them itself: purging a run or
-dropping a table is refused for anything this object did not create.
+Staging and the three fact tables are partitioned by ``run_date``, the UTC
+day of the run's logical date, and hold ``run_id`` as a column. A day holds
+hundreds to thousands of runs, so partitions stay few and files stay large,
+while a run's output can still be replaced on its own: writing runs rewrites
+just their days, keeping the other runs of those days, with a dynamic
+partition overwrite. Rerunning a run therefore never doubles it.
+
+The two dimensions are unpartitioned and only ever appended to, through an
+anti join. A warehouse removes files only where it wrote them itself:
+purging runs or dropping a table is refused for anything this object did not
+create.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from quotelake import schemas
 
+PARTITION = "run_date"
+
+
+def _stored_schema(name: str) -> StructType:
+    schema, part = schemas.WAREHOUSE[name]
+    if part is None:
+        return schema
+    return StructType(schema.fields + [StructField(PARTITION, DateType())])
+
 
 class Warehouse:
-    """Six tables under ``root`` (see ``schemas.WAREHOUSE``)."""
+    """Six tables under ``root`` (see ``schemas.WAREHOUSE``).
+
+    ``runs`` (run_id, logical_date) maps each run to its partition day.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, runs: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.runs = runs.select("run_id", F.to_date("logical_date").alias(PARTITION))
         self._made: set[str] = set()
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
+        self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     # -- paths and file system -------------------------------------------------
@@ -40,9 +57,8 @@ class Warehouse:
         p, fs = self._fs_path(self.path(name))
         return bool(fs.exists(p))
 
-    def _partition_dir(self, name: str, run_id: str) -> str:
-        esc = self._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(run_id)
-        return f"{self.path(name)}/run_id={esc}"
+    def _day_dir(self, name: str, day) -> str:
+        return f"{self.path(name)}/{PARTITION}={day.isoformat()}"
 
     def _remove(self, path: str) -> None:
         if not any(path == m or path.startswith(m + "/") for m in self._made):
@@ -51,6 +67,11 @@ class Warehouse:
         if fs.exists(p):
             fs.delete(p, True)
 
+    def adopt(self, other: "Warehouse") -> "Warehouse":
+        """Take over the tables another warehouse object wrote in this job (for a restart)."""
+        self._made |= other._made
+        return self
+
     # -- tables --------------------------------------------------------------
     def create_tables(self) -> "Warehouse":
         """Create every table that does not exist yet, empty, with its declared
@@ -61,54 +82,70 @@ class Warehouse:
         return self
 
     def _write_empty(self, name: str) -> None:
-        schema, part = schemas.WAREHOUSE[name]
-        empty = self.spark.createDataFrame([], schema)
+        _, part = schemas.WAREHOUSE[name]
+        empty = self.spark.createDataFrame([], _stored_schema(name))
         w = empty.write.mode("overwrite")
         if part:
-            w = w.partitionBy(part)
+            w = w.partitionBy(PARTITION)
         w.parquet(self.path(name))
         self._made.add(self.path(name))
 
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_stored_schema(name)).parquet(self.path(name))
+
     def read(self, name: str) -> DataFrame:
+        """A table with its declared columns."""
         schema, _ = schemas.WAREHOUSE[name]
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self._stored(name).select(*schema.fieldNames())
 
-    def write_runs(self, name: str, df: DataFrame) -> None:
-        """Replace the partitions of the runs present in ``df``; other runs stay."""
-        schema, part = schemas.WAREHOUSE[name]
-        assert part == "run_id"
+    def _overwrite_days(self, name: str, rows: DataFrame) -> None:
         (
-            df.select(*schema.fieldNames())
+            rows.select(*_stored_schema(name).fieldNames())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
+            .partitionBy(PARTITION)
             .parquet(self.path(name))
         )
         self._made.add(self.path(name))
 
+    def write_runs(self, name: str, df: DataFrame) -> None:
+        """Replace the runs present in ``df``; every other run stays as it was."""
+        schema, part = schemas.WAREHOUSE[name]
+        assert part == "run_id"
+        new = df.select(*schema.fieldNames()).join(self.runs, "run_id", "inner")
+        stored = self._stored(name)
+        if stored.isEmpty():
+            self._overwrite_days(name, new)
+            return
+        new = new.checkpoint(eager=True)
+        days = new.select(PARTITION).distinct()
+        keep = stored.join(days, PARTITION, "left_semi").join(new.select("run_id").distinct(), "run_id", "left_anti")
+        # The kept rows are read from the table being rewritten: materialise first.
+        self._overwrite_days(name, keep.unionByName(new).checkpoint(eager=True))
+
     def append(self, name: str, df: DataFrame) -> None:
         schema, _ = schemas.WAREHOUSE[name]
         df.select(*schema.fieldNames()).write.mode("append").parquet(self.path(name))
         self._made.add(self.path(name))
 
-    def purge_run(self, name: str, run_id: str) -> None:
-        """Delete one run's partition; other runs' rows are untouched. Purging an
-        absent run, or purging twice, changes nothing."""
-        self._remove(self._partition_dir(name, run_id))
-
     def purge_runs(self, name: str, run_ids: DataFrame) -> None:
-        """Delete the partitions of the runs in ``run_ids`` (a DataFrame with
-        ``run_id``). When they cover every run the table holds, the table is
-        emptied in one step; otherwise each held run's partition is removed."""
-        held = self.read(name).select("run_id").distinct()
-        wanted = run_ids.select("run_id").distinct()
-        if held.isEmpty():
-            return
-        if held.join(wanted, "run_id", "left_anti").isEmpty():
-            self.truncate(name)
+        """Delete the rows of the runs in ``run_ids`` (a DataFrame with ``run_id``);
+        other runs' rows are untouched. Purging an absent run, or twice, changes nothing."""
+        stored = self._stored(name)
+        gone = run_ids.select("run_id").distinct()
+        hit = stored.join(gone, "run_id", "left_semi").select(PARTITION).distinct().collect()
+        if not hit:
             return
-        for r in held.join(wanted, "run_id", "left_semi").toLocalIterator():
-            self.purge_run(name, r["run_id"])
+        days = self.spark.createDataFrame([(r[0],) for r in hit], f"{PARTITION} date")
+        keep = stored.join(days, PARTITION, "left_semi").join(gone, "run_id", "left_anti").checkpoint(eager=True)
+        kept_days = {r[0] for r in keep.select(PARTITION).distinct().collect()}
+        self._overwrite_days(name, keep)
+        for (day,) in hit:
+            if day not in kept_days:
+                self._remove(self._day_dir(name, day))
+
+    def purge_run(self, name: str, run_id: str) -> None:
+        self.purge_runs(name, self.spark.createDataFrame([(run_id,)], "run_id string"))
 
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its columns."""
@@ -124,13 +161,7 @@ class Warehouse:
         rows = []
         for name in schemas.WAREHOUSE:
             if self.exists(name):
-                rows.append(self.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-                    F.lit(name).alias("table_name"), F.lit(True).alias("exists"), "row_count"))
+                rows.append((name, True, self._stored(name).count()))
             else:
-                rows.append(self.spark.range(1).select(
-                    F.lit(name).alias("table_name"), F.lit(False).alias("exists"),
-                    F.lit(None).cast("long").alias("row_count")))
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        return out
+                rows.append((name, False, None))
+        return self.spark.createDataFrame(rows, "table_name string, exists boolean, row_count bigint")

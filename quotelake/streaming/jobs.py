@@ -281,7 +281,7 @@ def stream_collector(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_job_dir(spark, "stream-collector")
     landing, ckpt, done_path = root + "/landing/quotes", root + "/checkpoint", root + "/_processed"
     phase = _phased(spark, data_dir, "quote_snapshots", landing)
-    wh = Warehouse(spark, root + "/warehouse").create_tables()
+    wh = Warehouse(spark, root + "/warehouse", landed.runs()).create_tables()
     runs = landed.runs()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
