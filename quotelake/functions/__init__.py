@@ -9,7 +9,7 @@ from quotelake.functions.numbers import (
     mul_price_rate,
     normalize_decimal,
     normalize_int,
-    percent_change,
+    with_percent_change,
     price_delta,
     short_number,
     to_money,
@@ -25,7 +25,7 @@ __all__ = [
     "to_money",
     "mul_price_rate",
     "price_delta",
-    "percent_change",
+    "with_percent_change",
     "currency_name",
     "strip_ws",
     "CURRENCY_NAMES",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from quotelake import schemas
-from quotelake.functions import micros, mul_price_rate, percent_change, price_delta, rank_tier
+from quotelake.functions import micros, mul_price_rate, price_delta, rank_tier, with_percent_change
 from quotelake.operators.history import prior_best
 from quotelake.operators.rates import nearest_time
 
@@ -48,7 +48,7 @@ def price_change_of(quotes: DataFrame) -> DataFrame:
     baseline is null or zero). First sightings have both null."""
     h = with_baseline(quotes)
     change = price_delta("current_price_usd", "baseline_price")
-    return h.withColumn("change", change).withColumn("change_pct", percent_change(F.col("change"), F.col("baseline_price")))
+    return with_percent_change(h.withColumn("change", change), "change", "baseline_price", "change_pct")
 
 
 def convert_at_nearest(quotes: DataFrame, times: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from quotelake.functions import (
     normalize_decimal,
     normalize_int,
     parse_timestamp,
-    percent_change,
+    with_percent_change,
     rank_tier,
     short_number,
     to_money,
@@ -142,12 +142,13 @@ def test_percent_change_exact(spark):
     configure(spark)
     df = spark.createDataFrame(
         [(Decimal("1"), Decimal("3")), (Decimal("2"), Decimal("0")), (Decimal("2"), None),
-         (Decimal("-11"), Decimal("110")), (Decimal("0.000000000001"), Decimal("0.000000000003"))],
+         (Decimal("-11"), Decimal("110")), (Decimal("0.000000000001"), Decimal("0.000000000003")),
+         (Decimal("1000000000"), Decimal("0.000000000001"))],
         "d decimal(38,18), b decimal(38,18)",
     )
-    got = [r[0] for r in df.select(percent_change("d", "b")).collect()]
+    got = [r[0] for r in with_percent_change(df, "d", "b", "q").select("q").collect()]
     assert got == [Decimal("33.333333333333333333"), None, None, Decimal("-10.000000000000000000"),
-                   Decimal("33.333333333333333333")]
+                   Decimal("33.333333333333333333"), None]
 
 
 def test_stack_columns_keeps_nulls_and_repeats(spark):
