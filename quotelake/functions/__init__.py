@@ -9,6 +9,7 @@ from quotelake.functions.numbers import (
     mul_price_rate,
     normalize_decimal,
     normalize_int,
+    percent_change,
     with_percent_change,
     price_delta,
     short_number,
@@ -25,6 +26,7 @@ __all__ = [
     "to_money",
     "mul_price_rate",
     "price_delta",
+    "percent_change",
     "with_percent_change",
     "currency_name",
     "strip_ws",

@@ -113,69 +113,45 @@ def _dec(v: int, digits: int) -> Column:
     return F.lit(str(v)).cast(DecimalType(digits, 0))
 
 
-def with_percent_change(df: DataFrame, delta: str, base: str, out: str) -> DataFrame:
-    """Add ``out`` = delta / base x 100, half-up to 18 places, as ``decimal(38,18)``;
-    null when base is null or zero, or when the percentage reaches 10^19.
+def percent_change(delta, base) -> Column:
+    """delta / base x 100, half-up to 18 places, as ``decimal(38,18)``; null
+    when base is null or zero, or when the percentage reaches 10^19.
 
     Spark's decimal division keeps at most 38 digits in total and gives up
     scale to fit, which would cut this quotient short of 18 places for small
     baselines. It is done instead as exact long division on whole numbers
-    (both operands scaled by 10^18): the integer part, then two blocks of nine
-    decimals, then half-up on the remainder. Each step is its own projection,
-    so the generated code stays small; everything runs as Spark expressions.
-    Spark adds decimals with 34 significant digits, so a percentage of 10^16
-    or more keeps 34 significant digits rather than all 18 places.
-    """
-    whole = DecimalType(38, 0)
-    e18, e9 = _dec(10**18, 19), _dec(10**9, 10)
-    d = F.col(delta).cast(DecimalType(38, 18))
-    b = F.col(base).cast(DecimalType(38, 18))
-    t = df.withColumns(
-        {
-            "_pc_neg": (F.signum(d) * F.signum(b)) < 0,
-            "_pc_ok": b.isNotNull() & (b != 0) & d.isNotNull(),
-            "_pc_n": ((F.abs(d) * e18).cast(whole) * _dec(100, 3)).cast(whole),
-            "_pc_m": (F.abs(b) * e18).cast(whole),
-        }
-    )
-    for step in ("q", "f1", "f2"):
-        t = _floor_div_step(t, step)
-        if step != "f2":
-            t = t.withColumn("_pc_n", (F.col("_pc_r") * e9).cast(whole))
-    up = F.when(F.col("_pc_r") * _dec(2, 1) >= F.col("_pc_m"), _dec(1, 1)).otherwise(_dec(0, 1))
-    t = t.withColumn("_pc_frac", (F.col("_pc_f1") * e9 + F.col("_pc_f2") + up).cast(whole))
-    carry = F.col("_pc_frac") >= e18
-    t = t.withColumns(
-        {
-            "_pc_q": F.when(carry, F.col("_pc_q") + _dec(1, 1)).otherwise(F.col("_pc_q")).cast(whole),
-            "_pc_frac": F.when(carry, F.col("_pc_frac") - e18).otherwise(F.col("_pc_frac")).cast(DecimalType(18, 0)),
-        }
-    )
-    # (18,0) x (19,18) and (19,0) + (19,18) both stay within 38 digits, so no scale is given up.
-    tiny = F.lit("0.000000000000000001").cast(DecimalType(19, 18))
-    part = (F.col("_pc_frac") * tiny).cast(DecimalType(19, 18))
-    mag = (F.col("_pc_q").try_cast(DecimalType(19, 0)) + part).cast(DecimalType(38, 18))
-    value = F.when(F.col("_pc_neg"), -mag).otherwise(mag)
-    # A percentage of 10^19 or more does not fit: null rather than an error.
-    t = t.withColumn(out, F.when(F.col("_pc_ok"), value))
-    return t.drop("_pc_neg", "_pc_ok", "_pc_n", "_pc_m", "_pc_q", "_pc_f1", "_pc_f2", "_pc_r", "_pc_frac")
-
-
-def _floor_div_step(t: DataFrame, name: str) -> DataFrame:
-    """``_pc_{name}`` = floor(_pc_n / _pc_m) and ``_pc_r`` the remainder, exactly.
-
-    Spark's quotient of two 38-digit whole decimals keeps 6 places and
-    rounds, which can push the floor one too high; the remainder shows it and
-    one correction step fixes it.
+    (both operands scaled by 10^18): the integer part, three blocks of six
+    decimals from exact remainders (``%`` truncates toward zero, so signs
+    carry through), then half-up on the last remainder. Every intermediate
+    stays below 10^34 and each step refers to the one before, so the
+    expression stays small wherever the optimizer inlines it. Spark adds
+    decimals with 34 significant digits, so a percentage of 10^16 or more
+    keeps 34 significant digits.
     """
     whole = DecimalType(38, 0)
-    n, m = F.col("_pc_n"), F.col("_pc_m")
-    t = t.withColumn(f"_pc_{name}", F.floor(F.try_divide(n, m)).cast(whole))
-    t = t.withColumn("_pc_r", (n - F.col(f"_pc_{name}") * m).cast(whole))
-    low = F.col("_pc_r") < 0
-    return t.withColumns(
-        {
-            f"_pc_{name}": F.when(low, F.col(f"_pc_{name}") - _dec(1, 1)).otherwise(F.col(f"_pc_{name}")).cast(whole),
-            "_pc_r": F.when(low, F.col("_pc_r") + m).otherwise(F.col("_pc_r")).cast(whole),
-        }
-    )
+    e18, e6 = _dec(10**18, 19), _dec(10**6, 7)
+    d = _col(delta).cast(DecimalType(38, 18))
+    b = _col(base).cast(DecimalType(38, 18))
+    ok = b.isNotNull() & (b != 0) & d.isNotNull()
+    n0 = ((d * e18).cast(whole) * _dec(100, 3)).cast(whole)
+    n = F.when(b < 0, -n0).otherwise(n0).cast(whole)
+    m = F.when(ok, (F.abs(b) * e18).cast(whole))
+    r = (n % m).cast(whole)
+    # (n - n % m) / m is a whole number, so the 6-place decimal quotient is exact.
+    # (37,18) + (19,18) is exact in 38 digits; (38,18) + (19,18) would drop a place.
+    total = F.try_divide((n - r).cast(whole), m).try_cast(DecimalType(19, 0)).cast(DecimalType(37, 18))
+    for k in (6, 12, 18):
+        step = (r * e6).cast(whole)
+        r = (step % m).cast(whole)
+        block = F.try_divide((step - r).cast(whole), m).cast(DecimalType(7, 0))
+        if k == 18:
+            block = (block + F.when(F.abs(r) * _dec(2, 1) >= m, F.signum(n).cast(DecimalType(1, 0))).otherwise(
+                _dec(0, 1))).cast(DecimalType(8, 0))
+        scale = F.lit("0." + "0" * (k - 1) + "1").cast(DecimalType(k + 1, k))
+        total = (total + (block * scale).cast(DecimalType(19, 18))).cast(DecimalType(37, 18))
+    return F.when(ok, total.cast(DecimalType(38, 18)))
+
+
+def with_percent_change(df: DataFrame, delta: str, base: str, out: str) -> DataFrame:
+    """``df`` with ``out`` = :func:`percent_change` of two of its columns."""
+    return df.withColumn(out, percent_change(delta, base))
