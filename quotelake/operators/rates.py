@@ -85,12 +85,21 @@ def _neighbours(times: DataFrame) -> DataFrame:
     )
 
 
+def _stage(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate result that several branches read, in the
+    cluster's checkpoint folder, so it is computed once and survives the loss
+    of an executor."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def nearest_time(listings: DataFrame, times: DataFrame, time_col: str, out_prefix: str = "_n") -> DataFrame:
     """Attach to each listing the rate time nearest to ``time_col`` (UTC
     ``timestamp_ntz``); a null time takes the newest rate. Listings get
     ``{out_prefix}_us`` and every other column of ``times`` (prefixed).
     No rates: no rows.
     """
+    times = _stage(times)
     bounds = times.agg(F.min("rate_us").alias("lo"), F.max("rate_us").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         t_min = t_max = 0  # no rates: the inner join below yields no rows
@@ -148,14 +157,6 @@ def latest_as_of(events: DataFrame, probes: DataFrame, keys: list[str], payload:
     return scanned.filter("_probe").select(*keys, "run_key", F.col("_best").getField("v").alias(out))
 
 
-def _stage(df: DataFrame) -> DataFrame:
-    """Materialise an intermediate result that several branches read, in the
-    cluster's checkpoint folder, so it is computed once and survives the loss
-    of an executor."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def available_nearest(
     listings: DataFrame,
     events: DataFrame,

@@ -95,6 +95,64 @@ def rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_HISTORY = (
+    "exchange_rate_date timestamp_ntz, latest struct<run_key: struct<logical_date: timestamp_ntz, run_id: string>, "
+    "exchange_rate: decimal(16,2)>, first_key struct<logical_date: timestamp_ntz, run_id: string>, n_runs bigint"
+)
+
+
+def merge_rate_history(spark: SparkSession, events: DataFrame, history_path: str, merged_path: str) -> None:
+    """Upsert the rates of ``events`` (``rate_events`` rows) into the history
+    table keyed by rate time: the latest run's rate, the first run and the
+    number of runs per time. Runs merged before are skipped, so merging a run
+    again changes nothing."""
+    from quotelake.plans.landing import _exists
+
+    if _exists(spark, merged_path):
+        events = events.join(spark.read.schema("run_id string").parquet(merged_path), "run_id", "left_anti")
+    events = events.checkpoint(eager=True)
+    new = events.groupBy("exchange_rate_date").agg(
+        F.max(F.struct("run_key", "exchange_rate")).alias("latest"),
+        F.min("run_key").alias("first_key"),
+        F.count(F.lit(1)).alias("n_runs"),
+    )
+    if _exists(spark, history_path):
+        old = spark.read.schema(_HISTORY).parquet(history_path)
+        new = old.unionByName(new).groupBy("exchange_rate_date").agg(
+            F.max("latest").alias("latest"), F.min("first_key").alias("first_key"), F.sum("n_runs").alias("n_runs")
+        )
+    # The merged rows are read from the table they replace: materialise first.
+    new.checkpoint(eager=True).write.mode("overwrite").parquet(history_path)
+    events.select("run_id").distinct().write.mode("append").parquet(merged_path)
+
+
+def rate_history_upserted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate history after merging the runs' rates in run order (in two
+    time-ordered batches, the second merged twice); one row per rate time."""
+    from quotelake.session import new_job_dir
+
+    r = runs(spark, data_dir)
+    ev = rate_events(rates(spark, data_dir), r).join(r.select("run_id", "logical_date"), "run_id")
+    root = new_job_dir(spark, "rate-history")
+    history, merged = root + "/history", root + "/merged_runs"
+    span = r.agg(F.min("logical_date").alias("a"), F.max("logical_date").alias("b")).first()
+    if span["a"] is not None:
+        mid = F.lit((span["a"] + (span["b"] - span["a"]) / 2).isoformat()).cast("timestamp_ntz")
+        merge_rate_history(spark, ev.filter(F.col("logical_date") < mid), history, merged)
+        for _ in range(2):
+            merge_rate_history(spark, ev.filter(F.col("logical_date") >= mid), history, merged)
+    else:
+        merge_rate_history(spark, ev, history, merged)
+    h = spark.read.schema(_HISTORY).parquet(history)
+    return h.select(
+        "exchange_rate_date",
+        F.col("latest.exchange_rate").alias("exchange_rate"),
+        F.col("latest.run_key.run_id").alias("run_id"),
+        F.col("first_key.run_id").alias("first_run_id"),
+        "n_runs",
+    )
+
+
 def fx_rate_daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open, high, low and close of the distinct rate updates."""
     h = rate_history(spark, data_dir).filter(F.col("exchange_rate").isNotNull())

@@ -42,3 +42,9 @@ def test_job_matches_statement(spark, sf001, name):
 
 def test_every_statement_has_a_case():
     assert set(sql.names()) - {"one_listing_per_asset"} <= set(CASES)
+
+
+def test_rate_history_upsert_equals_one_pass(spark, sf001):
+    one_pass = sorted(map(tuple, fx_reports.rate_history(spark, sf001).collect()))
+    upserted = sorted(map(tuple, fx_reports.rate_history_upserted(spark, sf001).collect()))
+    assert upserted == one_pass
