@@ -1,9 +1,8 @@
 """Nearest-in-time exchange rates.
 
 A quote takes the rate whose time is nearest to its own, earlier or later,
-with no distance limit; on a tie the earlier rate wins. The reference job did
-this with a cross join of quotes and all rates ranked per quote. Here the
-distinct rate times are turned into the intervals of the time line where each
+with no distance limit; on a tie the earlier rate wins. Ranking every
+(quote, rate) pair would grow as quotes x rates. Instead the distinct rate times are turned into the intervals of the time line where each
 is nearest (they tile it), each interval is spread over the fixed-width time
 buckets it touches, and quotes join it on their bucket with a range filter:
 every quote matches exactly one interval and nothing grows quadratically.
