@@ -286,11 +286,12 @@ def stream_collector(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select("run_id").distinct().join(runs, "run_id")
-        first = arrived.agg(F.min("run_key").alias("k"))
+        first = arrived.agg(F.min("run_key").alias("k")).first()["k"]
         sel = arrived.select("run_id")
-        if _has(spark, done_path):
+        if first is not None and _has(spark, done_path):
+            bound = F.struct(F.lit(first["logical_date"].isoformat()).cast("timestamp_ntz"), F.lit(first["run_id"]))
             done = spark.read.schema("run_id string").parquet(done_path).join(runs, "run_id")
-            later = done.join(first, F.col("run_key") > F.col("k"), "inner").select("run_id")
+            later = done.filter(F.col("run_key") > bound).select("run_id")
             sel = sel.unionByName(later).distinct()
         sel = sel.checkpoint(eager=True)
         snaps = spark.read.schema(schemas.QUOTE_SNAPSHOTS).parquet(landing)
