@@ -177,3 +177,12 @@ def fx_rate_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
           & F.col("exchange_rate_date").eqNullSafe(F.col("_prev.exchange_rate_date"))),
     )
     return prev.select("run_id", age.alias("age_us"), changed.alias("changed"))
+
+
+def fx_rejections_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of the runs' logical date, how many FX batches were accepted
+    and how many were rejected for each reason; a feed-health view."""
+    b = batches(spark, data_dir).join(runs(spark, data_dir), "run_id", "inner")
+    return b.groupBy(utc_day("logical_date").alias("day"), F.coalesce("reason", F.lit("accepted")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("n_runs")
+    )

@@ -85,3 +85,30 @@ def test_top_movers(spark, sf001):
         exp += [(day, "gainers", i + 1, x) for i, x in enumerate(gain["id"])]
         exp += [(day, "losers", i + 1, x) for i, x in enumerate(lose["id"])]
     assert got == sorted(exp)
+
+
+def test_tier_migrations(spark, sf001):
+    from quotelake.plans import fx_reports
+
+    got = sorted((r.run_id, r.id, r.old_tier, r.new_tier, r.direction)
+                 for r in history_reports.tier_migrations(spark, sf001).collect())
+    d = listings(spark, sf001).select("run_id", "id", "logical_date", "market_cap_rank").toPandas()
+
+    def tier(x):
+        if pd.isna(x) or x < 1 or x > 100:
+            return "TOP +100", 4
+        for i, (lo, hi, label) in enumerate([(1, 10, "TOP 10"), (11, 20, "TOP 10-20"), (21, 50, "TOP 20-50"), (51, 100, "TOP 50-100")]):
+            if lo <= x <= hi:
+                return label, i
+
+    exp = []
+    for _, g in d.sort_values(["logical_date", "run_id"]).groupby("id"):
+        prev = None
+        for r in g.itertuples():
+            t = tier(r.market_cap_rank)
+            if prev is not None and prev[0] != t[0]:
+                exp.append((r.run_id, r.id, prev[0], t[0], "up" if t[1] < prev[1] else "down"))
+            prev = t
+    assert got == sorted(exp)
+    counts = {r.outcome: r.n_runs for r in fx_reports.fx_rejections_per_day(spark, sf001).collect()}
+    assert counts and "accepted" in counts
