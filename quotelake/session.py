@@ -18,6 +18,8 @@ def configure(spark: SparkSession) -> SparkSession:
       silently becoming null.
     * Adaptive execution with skew-join splitting, so a hot key (the flagship
       asset, a long-unchanged rate) does not end up in one oversized task.
+
+    It also makes sure a checkpoint folder is known (see :func:`checkpoint_dir`).
     """
     conf = spark.conf
     conf.set("spark.sql.session.timeZone", "UTC")
@@ -25,22 +27,32 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    checkpoint_dir(spark)
     return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names, or an error if none is set."""
+    """The checkpoint folder the session names (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``).
+
+    Only where none is set is one chosen here: in local mode a fresh folder
+    under the system temporary folder (there is only one machine); on a
+    cluster a ``_quotelake_checkpoints`` folder inside the SQL warehouse
+    folder, which a cluster keeps on shared storage.
+    """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        if not path:
+            if sc.master.startswith("local"):
+                import tempfile
+
+                path = tempfile.mkdtemp(prefix="quotelake-checkpoints-")
+            else:
+                path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quotelake_checkpoints"
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     return path.rstrip("/")
 
 
