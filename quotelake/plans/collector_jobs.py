@@ -29,8 +29,9 @@ from quotelake.plans.warehouse import Warehouse
 from quotelake.session import new_job_dir
 
 
-def _warehouse(spark: SparkSession, name: str, landed: Landed) -> Warehouse:
-    return Warehouse(spark, new_job_dir(spark, name), landed.runs()).create_tables()
+def _warehouse(spark: SparkSession, name: str, landed: Landed, create: bool = True) -> Warehouse:
+    wh = Warehouse(spark, new_job_dir(spark, name), landed.runs())
+    return wh.create_tables() if create else wh
 
 
 def _all_runs(landed: Landed) -> DataFrame:
@@ -55,7 +56,7 @@ def stage_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the normalised listings of every run with an accepted FX batch;
     other runs are skipped and reported (``_skipped_runs`` beside the tables)."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "stage", landed)
+    wh = _warehouse(spark, "stage", landed, create=False)
     batches = fx_batches(landed.fx)
     accepted = batches.filter("accepted").select("run_id")
     wh.write_runs("stg_quotes", staging_rows(landed.snapshots, accepted))
@@ -68,7 +69,7 @@ def load_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the currency dimension, then one rate row per run with an accepted
     batch; rejected batches are written to ``_rejected_batches``."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "rates", landed)
+    wh = _warehouse(spark, "rates", landed, create=False)
     batches = fx_batches(landed.fx).checkpoint(eager=True)
     wh.append("dim_currency", currency_rows(batches))
     wh.write_runs("fact_rate", rate_rows(batches))
@@ -110,7 +111,7 @@ def build_quote_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote facts over all runs in one plan: deduplicated staged listings, their
     price change since the newest earlier fact, and the nearest loaded rate."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "facts", landed)
+    wh = _warehouse(spark, "facts", landed, create=False)
     batches = fx_batches(landed.fx)
     events = rate_events(rate_rows(batches), landed.runs())
     facts = fact_rows(_staged_listings(landed), events, None)
@@ -121,7 +122,7 @@ def build_quote_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_tier_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier facts of every staged run (written even for runs without quote facts)."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "tiers", landed)
+    wh = _warehouse(spark, "tiers", landed, create=False)
     wh.write_runs("fact_tier", tier_rows(_staged_listings(landed)))
     return wh.read("fact_tier")
 
@@ -248,7 +249,7 @@ def purge_staging_run(spark: SparkSession, data_dir: str, run_id: str | None = N
     """Stage every run, then delete run ``run_id`` (default: the latest staged
     run) from staging twice; returns the staging rows left."""
     landed = Landed.read(spark, data_dir)
-    wh = _warehouse(spark, "purge", landed)
+    wh = _warehouse(spark, "purge", landed, create=False)
     accepted = fx_batches(landed.fx).filter("accepted").select("run_id")
     wh.write_runs("stg_quotes", staging_rows(landed.snapshots, accepted))
     if run_id is None:

@@ -113,6 +113,9 @@ class Warehouse:
         schema, part = schemas.WAREHOUSE[name]
         assert part == "run_id"
         new = df.select(*schema.fieldNames()).join(self.runs, "run_id", "inner")
+        if not self.exists(name):
+            self._overwrite_days(name, new)
+            return
         stored = self._stored(name)
         if stored.isEmpty():
             self._overwrite_days(name, new)
@@ -124,6 +127,7 @@ class Warehouse:
         self._overwrite_days(name, keep.unionByName(new).checkpoint(eager=True))
 
     def append(self, name: str, df: DataFrame) -> None:
+        """Append rows to an unpartitioned table (the dimensions)."""
         schema, _ = schemas.WAREHOUSE[name]
         df.select(*schema.fieldNames()).write.mode("append").parquet(self.path(name))
         self._made.add(self.path(name))
