@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.operators.fx import fx_batches
-from quotelake.operators.history import DEFAULT_BUCKET_SECONDS
 from quotelake.operators.listings import normalize_stage
 from quotelake.operators.rates import rate_events
 from quotelake.plans.collector import (

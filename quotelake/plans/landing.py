@@ -11,9 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from quotelake import schemas
-from quotelake.schemas import IntegerType, StringType, StructField, StructType, TimestampNTZType, DoubleType
 from quotelake.operators.fx import landed_fx_rows
 from quotelake.operators.listings import normalized_listings, one_row_per_asset, with_quote_time, QUOTE_TIME
 from quotelake.plans.common import runs, table

@@ -16,10 +16,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotelake import schemas
-from quotelake.functions import micros
+from quotelake.functions import micros, normalize_int
 from quotelake.operators.fx import fx_batches
 from quotelake.operators.history import prior_best, run_bucket
-from quotelake.operators.listings import normalize_stage
+from quotelake.operators.listings import QUOTE_TIME, normalize_stage, one_row_per_asset, with_quote_time
 from quotelake.operators.rates import rate_events
 from quotelake.operators.summary import tier_summary_of
 from quotelake.plans.collector import Landed, process_runs, rate_rows
@@ -49,9 +49,6 @@ def stream_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     phase = _phased(spark, data_dir, "quote_snapshots", landing)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        from quotelake.operators.listings import one_row_per_asset, with_quote_time, QUOTE_TIME
-        from quotelake.functions import normalize_int
-
         d = one_row_per_asset(with_quote_time(batch), time_col=QUOTE_TIME)
         d = d.withColumn("last_updated", F.col(QUOTE_TIME)).withColumn("market_cap", normalize_int("market_cap"))
         _overwrite_runs(tier_summary_of(d), out)

@@ -1,7 +1,5 @@
 """Streams, drained across a restart from their checkpoint, equal the batch jobs."""
 
-import pytest
-
 from quotelake.plans import collector_jobs, fx_reports, listing_reports, run_reports
 from quotelake.plans.common import runs
 from quotelake.streaming import jobs as streams
