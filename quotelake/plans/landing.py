@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from quotelake import schemas
 from quotelake.operators.fx import landed_fx_rows
@@ -29,17 +29,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def _with_day(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField("run_date", DateType())])
+
+
+def read_landed_set(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A landed set written by :func:`land_new_runs`, with ``schema``'s columns."""
     if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(_with_day(schema)).parquet(path).select(*schema.fieldNames())
     return spark.createDataFrame([], schema)
 
 
-def land_new_runs(spark: SparkSession, rows: DataFrame, target: str, schema) -> DataFrame:
-    """Append the runs of ``rows`` that ``target`` does not hold yet; returns the runs added."""
-    have = _read_or_empty(spark, target, schema).select("run_id").distinct()
+def land_new_runs(spark: SparkSession, rows: DataFrame, target: str, schema: StructType, runs: DataFrame) -> DataFrame:
+    """Append the runs of ``rows`` that ``target`` does not hold yet; returns the runs added.
+
+    The landed set is partitioned by the UTC day of each run (``runs`` maps
+    run_id to logical_date), so a history of many small runs makes few, larger
+    files; existing files are never rewritten.
+    """
+    have = read_landed_set(spark, target, schema).select("run_id").distinct()
     new = rows.join(have, "run_id", "left_anti").checkpoint(eager=True)
-    new.select(*schema.fieldNames()).write.mode("append").partitionBy("run_id").parquet(target)
+    day = runs.select("run_id", F.to_date("logical_date").alias("run_date"))
+    (
+        new.select(*schema.fieldNames())
+        .join(day, "run_id", "inner")
+        .select(*_with_day(schema).fieldNames())
+        .write.mode("append")
+        .partitionBy("run_date")
+        .parquet(target)
+    )
     return new.select("run_id").distinct()
 
 
@@ -65,14 +83,15 @@ def land_market_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "quote_pages")
     root = new_job_dir(spark, "land-pages")
     rows, quarantine = parse_market_pages(pages)
+    r = runs(spark, data_dir)
     for _ in range(2):
-        land_new_runs(spark, rows, root + "/landed", PAGE_ROWS)
+        land_new_runs(spark, rows, root + "/landed", PAGE_ROWS, r)
     quarantine.write.mode("overwrite").parquet(root + "/quarantine")
     landed_runs = rows.select("run_id").distinct()
     pages.select("run_id").distinct().join(landed_runs, "run_id", "left_anti").withColumn(
         "reason", F.lit("no_rows")
     ).write.mode("overwrite").parquet(root + "/skipped")
-    return spark.read.schema(PAGE_ROWS).parquet(root + "/landed").select(*PAGE_ROWS.fieldNames())
+    return read_landed_set(spark, root + "/landed", PAGE_ROWS)
 
 
 FX_ROWS = StructType(
@@ -95,11 +114,11 @@ def land_fx_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     fx = table(spark, data_dir, "fx_responses")
     root = new_job_dir(spark, "land-fx")
     rows = landed_fx_rows(fx)
-    land_new_runs(spark, rows, root + "/landed", FX_ROWS)
+    land_new_runs(spark, rows, root + "/landed", FX_ROWS, runs(spark, data_dir))
     fx.select("run_id").distinct().join(rows.select("run_id").distinct(), "run_id", "left_anti").withColumn(
         "reason", F.lit("empty_or_failed")
     ).write.mode("overwrite").parquet(root + "/skipped")
-    return spark.read.schema(FX_ROWS).parquet(root + "/landed").select(*FX_ROWS.fieldNames())
+    return read_landed_set(spark, root + "/landed", FX_ROWS)
 
 
 def replay_landed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +132,12 @@ def replay_landed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_job_dir(spark, "replay")
     target = root + "/landed"
     landed_schema = schemas.QUOTE_SNAPSHOTS
-    snaps.write.partitionBy("run_id").parquet(target)
+    r = runs(spark, data_dir)
+    land_new_runs(spark, snaps, target, landed_schema, r)
     rows, _ = parse_market_pages(pages)
     for _ in range(2):
-        land_new_runs(spark, rows.drop("page"), target, landed_schema)
-    return spark.read.schema(landed_schema).parquet(target).select(*LANDED_LISTING)
+        land_new_runs(spark, rows.drop("page"), target, landed_schema, r)
+    return read_landed_set(spark, target, landed_schema).select(*LANDED_LISTING)
 
 
 def one_row_per_asset_listings(spark: SparkSession, data_dir: str) -> DataFrame:

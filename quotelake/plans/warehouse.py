@@ -31,6 +31,28 @@ def _stored_schema(name: str) -> StructType:
     return StructType(schema.fields + [StructField(PARTITION, DateType())])
 
 
+def replace_runs(spark: SparkSession, path: str, df: DataFrame, runs: DataFrame) -> None:
+    """Write ``df`` (with ``run_id``) into the day-partitioned Parquet table at
+    ``path``, replacing the rows of the runs it holds and keeping every other
+    run. ``runs`` maps run_id to logical_date. Only the days of those runs are
+    rewritten, with a dynamic partition overwrite; rows read from the table
+    being rewritten are materialised first."""
+    day = runs.select("run_id", F.to_date("logical_date").alias(PARTITION))
+    new = df.join(day, "run_id", "inner")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    exists = bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    if exists:
+        stored = spark.read.schema(new.schema).parquet(path)
+        if not stored.isEmpty():
+            new = new.checkpoint(eager=True)
+            keep = stored.join(new.select(PARTITION).distinct(), PARTITION, "left_semi").join(
+                new.select("run_id").distinct(), "run_id", "left_anti"
+            )
+            new = keep.unionByName(new).checkpoint(eager=True)
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
+
+
 class Warehouse:
     """Six tables under ``root`` (see ``schemas.WAREHOUSE``).
 

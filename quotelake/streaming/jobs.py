@@ -24,14 +24,14 @@ from quotelake.operators.rates import rate_events
 from quotelake.operators.summary import tier_summary_of
 from quotelake.plans.collector import Landed, process_runs, rate_rows
 from quotelake.plans.run_reports import health_of
-from quotelake.plans.warehouse import Warehouse
+from quotelake.plans.warehouse import Warehouse, replace_runs
 from quotelake.session import configure, new_job_dir
 from quotelake.sources.tables import read_landed, run_order
 from quotelake.streaming.landing import drain, land_in_phases, read_landing
 
 
-def _overwrite_runs(df: DataFrame, path: str, part: str = "run_id") -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+def _overwrite_days(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def _phased(spark, data_dir, name, target):
@@ -47,11 +47,12 @@ def stream_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_job_dir(spark, "stream-tiers")
     landing, out, ckpt = root + "/landing/quotes", root + "/tiers", root + "/checkpoint"
     phase = _phased(spark, data_dir, "quote_snapshots", landing)
+    runs = run_order(read_landed(spark, data_dir, "run_log"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         d = one_row_per_asset(with_quote_time(batch), time_col=QUOTE_TIME)
         d = d.withColumn("last_updated", F.col(QUOTE_TIME)).withColumn("market_cap", normalize_int("market_cap"))
-        _overwrite_runs(tier_summary_of(d), out)
+        replace_runs(spark, out, tier_summary_of(d), runs)
 
     for k in range(2):
         phase(k)
@@ -212,8 +213,8 @@ def stream_latest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                 )
                 cur = cur.withColumn("_best", F.coalesce(F.greatest("_best", held), held))
         cur = cur.checkpoint(eager=True)
-        _overwrite_runs(cur.select("run_id", F.col("_best.exchange_rate").alias("current_rate"),
-                                   F.timestamp_micros(F.col("_best.rate_us")).cast("timestamp_ntz").alias("current_rate_date")), out)
+        replace_runs(spark, out, cur.select("run_id", F.col("_best.exchange_rate").alias("current_rate"),
+                     F.timestamp_micros(F.col("_best.rate_us")).cast("timestamp_ntz").alias("current_rate_date")), runs)
         top = cur.agg(F.max("_best").alias("b")).select(
             F.col("b.rate_us").alias("rate_us"), F.col("b.run_key.logical_date").alias("ld"),
             F.col("b.run_key.run_id").alias("rid"), F.col("b.exchange_rate").alias("exchange_rate")).filter("rate_us IS NOT NULL")
@@ -248,7 +249,7 @@ def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
         log = tables[3]
         days = batch.join(log, "run_id").select(F.to_date(F.col("logical_date").cast("timestamp_ntz")).alias("day")).distinct()
         h = health_of(*tables).join(days, "day", "left_semi")
-        _overwrite_runs(h, out, part="day")
+        _overwrite_days(h, out)
 
     def start():
         streams = [read_landing(spark, paths[n], schemas.LANDED[n]).select("run_id") for n in names]

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def land(df: DataFrame, target: str) -> None:
-    """Append rows to a landing folder, one sub-folder per run."""
-    df.write.mode("append").partitionBy("run_id").parquet(target)
+    """Append rows to a landing folder. Rows are clustered by run first, so
+    each run's rows sit in one file and arrive in one micro-batch."""
+    df.repartition("run_id").write.mode("append").parquet(target)
 
 
 def land_in_phases(df: DataFrame, run_order: DataFrame, target: str, phase: int, n_phases: int = 2) -> None:
