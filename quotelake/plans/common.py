@@ -22,10 +22,20 @@ def runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_order(table(spark, data_dir, "run_log"))
 
 
-def listings(spark: SparkSession, data_dir: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def listings(
+    spark: SparkSession, data_dir: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, materialize: bool = False
+) -> DataFrame:
     """Normalised listings of every landed run, one per asset and run, with
-    run order (see ``operators.listings.history_listings``)."""
-    return history_listings(table(spark, data_dir, "quote_snapshots"), runs(spark, data_dir), bucket_seconds)
+    run order (see ``operators.listings.history_listings``).
+
+    The history scans read these rows in two branches (within-bucket scan and
+    bucket totals) whose pruned columns differ, so Spark derives them twice.
+    With ``materialize`` they are written once to the checkpoint folder
+    instead -- worth it when the landed history is large; on small histories
+    recomputing is faster.
+    """
+    h = history_listings(table(spark, data_dir, "quote_snapshots"), runs(spark, data_dir), bucket_seconds)
+    return h.checkpoint(eager=True) if materialize else h
 
 
 def batches(spark: SparkSession, data_dir: str) -> DataFrame:
