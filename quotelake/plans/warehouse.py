@@ -1,11 +1,13 @@
 """The warehouse: six Parquet tables in one folder.
 
 Staging and the three fact tables are partitioned by ``run_date``, the UTC
-day of the run's logical date, and hold ``run_id`` as a column. A day holds
+day of the run's logical date, and within a day by ``run_part``, a hash of
+the run id into a fixed number of parts; ``run_id`` is a column. A day holds
 hundreds to thousands of runs, so partitions stay few and files stay large,
 while a run's output can still be replaced on its own: writing runs rewrites
-just their days, keeping the other runs of those days, with a dynamic
-partition overwrite. Rerunning a run therefore never doubles it.
+just their (day, part) partitions, keeping the other runs there, with a
+dynamic partition overwrite. Rerunning a run therefore never doubles it, and
+the share of a day it rewrites is one part. Raise ``parts`` for large days.
 
 The two dimensions are unpartitioned and only ever appended to, through an
 anti join. A warehouse removes files only where it wrote them itself:
@@ -17,28 +19,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from quotelake import schemas
 
 PARTITION = "run_date"
+PART = "run_part"
+DEFAULT_PARTS = 4
 
 
 def _stored_schema(name: str) -> StructType:
     schema, part = schemas.WAREHOUSE[name]
     if part is None:
         return schema
-    return StructType(schema.fields + [StructField(PARTITION, DateType())])
-
-
-def replace_runs(spark: SparkSession, path: str, df: DataFrame, runs: DataFrame) -> None:
-    """Write ``df`` (with ``run_id``) into the day-partitioned Parquet table at
-    ``path``, replacing the rows of the runs it holds and keeping every other
-    run. ``runs`` maps run_id to logical_date. Only the days of those runs are
-    rewritten, with a dynamic partition overwrite; rows read from the table
-    being rewritten are materialised first."""
-    day = runs.select("run_id", F.to_date("logical_date").alias(PARTITION))
-    new = df.join(day, "run_id", "inner")
+    return StructType(schema.fields + [StructField(PARTITION, DateType()), StructField(PART, IntegerType())])
+
+
+def run_partitions(runs: DataFrame, parts: int = DEFAULT_PARTS) -> DataFrame:
+    """run_id -> (run_date, run_part): the partition that holds a run's rows."""
+    return runs.select(
+        "run_id",
+        F.to_date("logical_date").alias(PARTITION),
+        F.pmod(F.xxhash64("run_id"), F.lit(parts)).cast("int").alias(PART),
+    )
+
+
+def replace_runs(spark: SparkSession, path: str, df: DataFrame, runs: DataFrame, parts: int = DEFAULT_PARTS) -> None:
+    """Write ``df`` (with ``run_id``) into a Parquet table at ``path``
+    partitioned like the warehouse tables, replacing the rows of the runs it
+    holds and keeping every other run. ``runs`` maps run_id to logical_date.
+    Only the (day, part) partitions of those runs are rewritten, with a
+    dynamic partition overwrite; rows read from the table being rewritten are
+    materialised first."""
+    keys = [PARTITION, PART]
+    new = df.join(run_partitions(runs, parts), "run_id", "inner")
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     exists = bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
@@ -46,11 +60,11 @@ def replace_runs(spark: SparkSession, path: str, df: DataFrame, runs: DataFrame)
         stored = spark.read.schema(new.schema).parquet(path)
         if not stored.isEmpty():
             new = new.checkpoint(eager=True)
-            keep = stored.join(new.select(PARTITION).distinct(), PARTITION, "left_semi").join(
+            keep = stored.join(new.select(*keys).distinct(), keys, "left_semi").join(
                 new.select("run_id").distinct(), "run_id", "left_anti"
             )
             new = keep.unionByName(new).checkpoint(eager=True)
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 class Warehouse:
@@ -59,10 +73,10 @@ class Warehouse:
     ``runs`` (run_id, logical_date) maps each run to its partition day.
     """
 
-    def __init__(self, spark: SparkSession, root: str, runs: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, runs: DataFrame, parts: int = DEFAULT_PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.runs = runs.select("run_id", F.to_date("logical_date").alias(PARTITION))
+        self.runs = run_partitions(runs, parts)
         self._made: set[str] = set()
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -79,8 +93,8 @@ class Warehouse:
         p, fs = self._fs_path(self.path(name))
         return bool(fs.exists(p))
 
-    def _day_dir(self, name: str, day) -> str:
-        return f"{self.path(name)}/{PARTITION}={day.isoformat()}"
+    def _part_dir(self, name: str, day, part: int) -> str:
+        return f"{self.path(name)}/{PARTITION}={day.isoformat()}/{PART}={part}"
 
     def _remove(self, path: str) -> None:
         if not any(path == m or path.startswith(m + "/") for m in self._made):
@@ -108,7 +122,7 @@ class Warehouse:
         empty = self.spark.createDataFrame([], _stored_schema(name))
         w = empty.write.mode("overwrite")
         if part:
-            w = w.partitionBy(PARTITION)
+            w = w.partitionBy(PARTITION, PART)
         w.parquet(self.path(name))
         self._made.add(self.path(name))
 
@@ -125,7 +139,7 @@ class Warehouse:
             rows.select(*_stored_schema(name).fieldNames())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
+            .partitionBy(PARTITION, PART)
             .parquet(self.path(name))
         )
         self._made.add(self.path(name))
@@ -143,8 +157,10 @@ class Warehouse:
             self._overwrite_days(name, new)
             return
         new = new.checkpoint(eager=True)
-        days = new.select(PARTITION).distinct()
-        keep = stored.join(days, PARTITION, "left_semi").join(new.select("run_id").distinct(), "run_id", "left_anti")
+        touched = new.select(PARTITION, PART).distinct()
+        keep = stored.join(touched, [PARTITION, PART], "left_semi").join(
+            new.select("run_id").distinct(), "run_id", "left_anti"
+        )
         # The kept rows are read from the table being rewritten: materialise first.
         self._overwrite_days(name, keep.unionByName(new).checkpoint(eager=True))
 
@@ -159,16 +175,16 @@ class Warehouse:
         other runs' rows are untouched. Purging an absent run, or twice, changes nothing."""
         stored = self._stored(name)
         gone = run_ids.select("run_id").distinct()
-        hit = stored.join(gone, "run_id", "left_semi").select(PARTITION).distinct().collect()
+        hit = [tuple(r) for r in stored.join(gone, "run_id", "left_semi").select(PARTITION, PART).distinct().collect()]
         if not hit:
             return
-        days = self.spark.createDataFrame([(r[0],) for r in hit], f"{PARTITION} date")
-        keep = stored.join(days, PARTITION, "left_semi").join(gone, "run_id", "left_anti").checkpoint(eager=True)
-        kept_days = {r[0] for r in keep.select(PARTITION).distinct().collect()}
+        touched = self.spark.createDataFrame(hit, f"{PARTITION} date, {PART} int")
+        keep = stored.join(touched, [PARTITION, PART], "left_semi").join(gone, "run_id", "left_anti").checkpoint(eager=True)
+        kept = {tuple(r) for r in keep.select(PARTITION, PART).distinct().collect()}
         self._overwrite_days(name, keep)
-        for (day,) in hit:
-            if day not in kept_days:
-                self._remove(self._day_dir(name, day))
+        for day, part in hit:
+            if (day, part) not in kept:
+                self._remove(self._part_dir(name, day, part))
 
     def purge_run(self, name: str, run_id: str) -> None:
         self.purge_runs(name, self.spark.createDataFrame([(run_id,)], "run_id string"))
