@@ -112,3 +112,32 @@ def test_tier_migrations(spark, sf001):
     assert got == sorted(exp)
     counts = {r.outcome: r.n_runs for r in fx_reports.fx_rejections_per_day(spark, sf001).collect()}
     assert counts and "accepted" in counts
+
+
+def test_asset_rename_history(spark, sf001):
+    got = sorted(tuple(r) for r in history_reports.asset_rename_history(spark, sf001).collect())
+    d = listings(spark, sf001).select("run_id", "id", "logical_date", "name", "symbol", "image").toPandas()
+    exp = []
+    for _, g in d.sort_values(["logical_date", "run_id"]).groupby("id"):
+        prev = None
+        for r in g.itertuples():
+            if prev is not None and (prev.name != r.name or prev.image != r.image
+                                     or (prev.symbol or "").lower() != (r.symbol or "").lower()):
+                exp.append((r.run_id, r.id, prev.name, r.name, prev.symbol, r.symbol))
+            prev = r
+    assert got == sorted(exp)
+
+
+def test_approx_change_quantiles_within_one_percent_of_rank(spark, sf001):
+    got = {str(r.day): r for r in listing_reports.approx_change_quantiles(spark, sf001).collect()}
+    d = listing_reports._listing_day(spark, sf001).select("day", "price_change_percentage_24h").toPandas()
+    d = d[d["price_change_percentage_24h"].notna()]
+    d["day"] = d["day"].astype(str)
+    for day, g in d.groupby("day"):
+        x = np.sort(g["price_change_percentage_24h"].to_numpy())
+        r = got[day]
+        assert r.n == len(x)
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            ranks = np.nonzero(x == v)[0]
+            assert len(ranks) > 0
+            assert min(abs(k + 1 - q * len(x)) for k in ranks) <= max(1.0, 0.01 * len(x))
