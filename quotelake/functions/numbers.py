@@ -120,16 +120,16 @@ def percent_change(delta, base) -> Column:
     Spark's decimal division keeps at most 38 digits in total and gives up
     scale to fit, which would cut this quotient short of 18 places for small
     baselines. It is done instead as exact long division on whole numbers
-    (both operands scaled by 10^18): the integer part, three blocks of six
+    (both operands scaled by 10^18): the integer part, two blocks of nine
     decimals from exact remainders (``%`` truncates toward zero, so signs
     carry through), then half-up on the last remainder. Every intermediate
-    stays below 10^34 and each step refers to the one before, so the
+    stays below 10^37 and each step refers to the one before, so the
     expression stays small wherever the optimizer inlines it. Spark adds
     decimals with 34 significant digits, so a percentage of 10^16 or more
     keeps 34 significant digits.
     """
     whole = DecimalType(38, 0)
-    e18, e6 = _dec(10**18, 19), _dec(10**6, 7)
+    e18, e9 = _dec(10**18, 19), _dec(10**9, 10)
     d = _col(delta).cast(DecimalType(38, 18))
     b = _col(base).cast(DecimalType(38, 18))
     ok = b.isNotNull() & (b != 0) & d.isNotNull()
@@ -140,13 +140,13 @@ def percent_change(delta, base) -> Column:
     # (n - n % m) / m is a whole number, so the 6-place decimal quotient is exact.
     # (37,18) + (19,18) is exact in 38 digits; (38,18) + (19,18) would drop a place.
     total = F.try_divide((n - r).cast(whole), m).try_cast(DecimalType(19, 0)).cast(DecimalType(37, 18))
-    for k in (6, 12, 18):
-        step = (r * e6).cast(whole)
+    for k in (9, 18):
+        step = (r * e9).cast(whole)
         r = (step % m).cast(whole)
-        block = F.try_divide((step - r).cast(whole), m).cast(DecimalType(7, 0))
+        block = F.try_divide((step - r).cast(whole), m).cast(DecimalType(10, 0))
         if k == 18:
             block = (block + F.when(F.abs(r) * _dec(2, 1) >= m, F.signum(n).cast(DecimalType(1, 0))).otherwise(
-                _dec(0, 1))).cast(DecimalType(8, 0))
+                _dec(0, 1))).cast(DecimalType(11, 0))
         scale = F.lit("0." + "0" * (k - 1) + "1").cast(DecimalType(k + 1, k))
         total = (total + (block * scale).cast(DecimalType(19, 18))).cast(DecimalType(37, 18))
     return F.when(ok, total.cast(DecimalType(38, 18)))
