@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, language, license, packing, pseudonyms, quality, scoring
+from . import bpe, jaccard, language, license, packing, pseudonyms, quality, scoring, suffixes
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,3 +97,25 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: str = "quotelake") -> DataFrame:
     """Every text with its personal data replaced by pseudonyms."""
     return pseudonyms.pseudonymise(_documents(spark, sf_dir).select("doc_id", "text"), key)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, what remains after removing 200-byte passages that occur more than once."""
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for doc_id, text, spans in zip(*(batch.column(i) for i in range(3))):
+                text, spans = text.as_py(), spans.as_py()
+                kept, size = suffixes.kept_bytes(text, spans), len((text or "").encode())
+                rows.append((doc_id.as_py(), size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    spans = suffixes.repeated_spans(_documents(spark, sf_dir).select("doc_id", "text")).select("doc_id", "text", "spans")
+    return spans.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by 75 % common five-word shingles."""
+    return jaccard.near_duplicates(_documents(spark, sf_dir))
