@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, jaccard, language, license, packing, pseudonyms, quality, scoring, suffixes
+from . import bpe, jaccard, language, license, packing, pseudonyms, quality, scoring, suffixes, vectors
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,3 +119,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by 75 % common five-word shingles."""
     return jaccard.near_duplicates(_documents(spark, sf_dir))
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.93 within their label."""
+    return vectors.near_duplicate_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
