@@ -90,16 +90,32 @@ def to_money(c, source_type=None) -> Column:
     return c.try_cast("decimal(16,2)")
 
 
+def _from_units(units: Column) -> Column:
+    """A whole number of 10^-18 as ``decimal(38,18)``, by way of its digits."""
+    digits = F.lpad(F.abs(units).cast("string"), 38, "0")
+    sign = F.when(units < 0, "-").otherwise("")
+    return F.concat(sign, F.substring(digits, 1, 20), F.lit("."), F.substring(digits, 21, 18)).cast(DecimalType(38, 18))
+
+
 def mul_price_rate(price, rate) -> Column:
-    """price x rate, exact, half-up to 18 places, as ``decimal(38,18)``.
+    """price x rate, exact, half-up to 18 places, as ``decimal(38,18)``; null
+    only when the product does not fit.
 
-    Spark would cut a ``decimal(38,18) * decimal(16,2)`` product to 6 places;
-    narrowing the operands first keeps the full product, which fits in
-    ``decimal(38,20)`` for prices below 1e9 and rates below 1e8.
+    Spark would cut a ``decimal(38,18) * decimal(16,2)`` product to 6 places, so
+    the price's whole part and fraction are multiplied apart: both products are
+    exact, and only the fraction's needs rounding. Their sum has room for 19
+    whole digits; the rare larger product is put together in units of 10^-18.
     """
-    p = _col(price).cast(DecimalType(27, 18))
-    r = _col(rate).cast(DecimalType(10, 2))
-    return (p * r).cast(DecimalType(38, 18))
+    p = _col(price).cast(DecimalType(38, 18))
+    r = _col(rate).cast(DecimalType(16, 2))
+    whole = F.when(p < 0, F.ceil(p)).otherwise(F.floor(p)).cast(DecimalType(20, 0))
+    large = (whole * r).cast(DecimalType(37, 2))
+    small = ((p % _dec(1, 1)).cast(DecimalType(18, 18)) * r).cast(DecimalType(33, 18))
+    fits = large.try_cast(DecimalType(21, 2)) + small.cast(DecimalType(32, 18))
+    cents = (large * _dec(100, 3)).cast(DecimalType(38, 0))
+    units = F.call_function("try_multiply", cents, _dec(10**16, 17)).try_cast(DecimalType(38, 0))
+    rest = (small * _dec(10**18, 19)).try_cast(DecimalType(38, 0))
+    return F.coalesce(fits.cast(DecimalType(38, 18)), _from_units(F.try_add(units, rest)))
 
 
 def price_delta(price, base) -> Column:
@@ -115,41 +131,42 @@ def _dec(v: int, digits: int) -> Column:
 
 def percent_change(delta, base) -> Column:
     """delta / base x 100, half-up to 18 places, as ``decimal(38,18)``; null
-    when base is null or zero, or when the percentage reaches 10^19.
+    when base is null or zero, or when the percentage does not fit.
 
     Spark's decimal division keeps at most 38 digits in total and gives up
     scale to fit, which would cut this quotient short of 18 places for small
     baselines. It is done instead as exact long division on whole numbers
-    (both operands scaled by 10^18): the integer part, two blocks of nine
-    decimals from exact remainders (``%`` truncates toward zero, so signs
-    carry through), then half-up on the last remainder. Every intermediate
-    stays below 10^37 and each step refers to the one before, so the
-    expression stays small wherever the optimizer inlines it. Spark adds
-    decimals with 34 significant digits, so a percentage of 10^16 or more
-    keeps 34 significant digits.
+    (both operands scaled by 10^18): the integer part, three blocks of six
+    decimals from exact remainders, then half-up on the last remainder. Each
+    step refers to the one before, so the expression stays small wherever the
+    optimizer inlines it. Operands from 10^14 on leave no room for this; their
+    percentage is Spark's own quotient, with fewer decimals.
     """
     whole = DecimalType(38, 0)
-    e18, e9 = _dec(10**18, 19), _dec(10**9, 10)
+    e18, e6 = _dec(10**18, 19), _dec(10**6, 7)
     d = _col(delta).cast(DecimalType(38, 18))
     b = _col(base).cast(DecimalType(38, 18))
-    ok = b.isNotNull() & (b != 0) & d.isNotNull()
-    n0 = ((d * e18).cast(whole) * _dec(100, 3)).cast(whole)
-    n = F.when(b < 0, -n0).otherwise(n0).cast(whole)
-    m = F.when(ok, (F.abs(b) * e18).cast(whole))
+    limit = _dec(10**14, 15)
+    exact = (b != 0) & (F.abs(b) < limit) & (F.abs(d) < limit)
+    n = F.when(exact, ((F.abs(d) * e18).cast(whole) * _dec(100, 3)).cast(whole))
+    m = F.when(exact, (F.abs(b) * e18).cast(whole))
     r = (n % m).cast(whole)
     # (n - n % m) / m is a whole number, so the 6-place decimal quotient is exact.
-    # (37,18) + (19,18) is exact in 38 digits; (38,18) + (19,18) would drop a place.
-    total = F.try_divide((n - r).cast(whole), m).try_cast(DecimalType(19, 0)).cast(DecimalType(37, 18))
-    for k in (9, 18):
-        step = (r * e9).cast(whole)
+    quotient = F.try_divide((n - r).cast(whole), m).try_cast(DecimalType(32, 0))
+    decimals = _dec(0, 1)
+    for _ in range(3):
+        step = (r * e6).cast(whole)
         r = (step % m).cast(whole)
-        block = F.try_divide((step - r).cast(whole), m).cast(DecimalType(10, 0))
-        if k == 18:
-            block = (block + F.when(F.abs(r) * _dec(2, 1) >= m, F.signum(n).cast(DecimalType(1, 0))).otherwise(
-                _dec(0, 1))).cast(DecimalType(11, 0))
-        scale = F.lit("0." + "0" * (k - 1) + "1").cast(DecimalType(k + 1, k))
-        total = (total + (block * scale).cast(DecimalType(19, 18))).cast(DecimalType(37, 18))
-    return F.when(ok, total.cast(DecimalType(38, 18)))
+        block = F.try_divide((step - r).cast(whole), m).cast(DecimalType(7, 0))
+        decimals = (decimals * e6 + block).cast(DecimalType(19, 0))
+    decimals = (decimals + F.when(r * _dec(2, 1) >= m, _dec(1, 1)).otherwise(_dec(0, 1))).cast(DecimalType(19, 0))
+    places = (decimals * F.lit("0.000000000000000001").cast(DecimalType(18, 18))).cast(DecimalType(19, 18))
+    fits = (quotient.try_cast(DecimalType(19, 0)).cast(DecimalType(37, 18)) + places).cast(DecimalType(38, 18))
+    units = F.try_add(F.call_function("try_multiply", quotient, e18).try_cast(whole), decimals.cast(whole))
+    size = F.coalesce(fits, _from_units(units))
+    signed = F.when((d < 0) == (b < 0), size).otherwise(-size)
+    rough = F.try_divide(d, b).try_cast(DecimalType(35, 15)) * _dec(100, 3)
+    return F.when(exact, signed).when(b != 0, rough.try_cast(DecimalType(38, 18)))
 
 
 def with_percent_change(df: DataFrame, delta: str, base: str, out: str) -> DataFrame:

@@ -193,7 +193,9 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str, export_date: dt.date
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in cols))
     snaps.select("run_id", *[c for c in snaps.columns if c != "run_id"]).write.option("header", True).option(
         "encoding", "UTF-8"
-    ).option("quoteAll", True).option("escape", '"').csv(folder)
+    ).option("quoteAll", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(folder)
     schema = ", ".join(f"`{c}` string" for c in ["run_id", *[c for c in snaps.columns if c != "run_id"]])
     back = (
         spark.read.schema(schema)
