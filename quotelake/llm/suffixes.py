@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from .arrays import RangeHashes, mix, text_blocks
 from .storage import shuffle_partitions, stored
 
-GRAM = 40
-_CELLS = "bucket int, keys binary, starts binary, stops binary, grams binary, wholes binary"
+GRAM = 24
+_CELLS = "bucket int, keys binary, starts binary, sizes binary, grams binary, wholes binary"
 _RANGES = "row_key long, start long, stop long, kind int"
 #: Kinds of ranges of starts: known to be repeated; to be refined; repeated, and refined for others' sake.
 REPEATED, OPEN, WITNESS = 0, 1, 2
@@ -51,6 +51,9 @@ def _deal(buckets: int, by: np.ndarray, columns: list[np.ndarray], names: list[s
 
 
 def _find_cells(width: int, buckets: int):
+    if width >= 1 << 16:
+        raise ValueError("width must be below 65536")
+
     def run(batches):
         for batch in batches:
             keys = batch.column(0).to_numpy()
@@ -71,8 +74,9 @@ def _find_cells(width: int, buckets: int):
                 whole = mix(hashes.of(begin, end + width - 1) + (end - begin).astype(np.uint64))
                 gram = grams[at[first]]
                 local = offsets[text]
-                columns = [keys[row + text], (begin - local).astype("<u4"), (end - local).astype("<u4"), gram, whole]
-                yield _deal(buckets, gram, columns, ["keys", "starts", "stops", "grams", "wholes"])
+                # Half of the q-gram's hash will do: a chance match only refines more cells.
+                columns = [keys[row + text], (begin - local).astype("<u4"), (end - begin).astype("<u2"), gram.astype("<u4"), whole]
+                yield _deal(buckets, gram, columns, ["keys", "starts", "sizes", "grams", "wholes"])
 
     return run
 
@@ -83,7 +87,7 @@ def _unpack(table: pa.Table, types: dict[str, str]) -> list[np.ndarray]:
 
 def _compare_cells(table: pa.Table) -> pa.Table:
     """Settle the cells of one range of q-grams, or mark them for refinement."""
-    keys, starts, stops, grams, wholes = _unpack(table, {"keys": "i8", "starts": "<u4", "stops": "<u4", "grams": "u8", "wholes": "u8"})
+    keys, starts, sizes, grams, wholes = _unpack(table, {"keys": "i8", "starts": "<u4", "sizes": "<u2", "grams": "<u4", "wholes": "u8"})
     order = np.lexsort((wholes, grams))
     grams, wholes = grams[order], wholes[order]
     new_gram = np.concatenate(([True], grams[1:] != grams[:-1]))
@@ -96,7 +100,8 @@ def _compare_cells(table: pa.Table) -> pa.Table:
     kind = np.where(copied, np.where(new_whole & (variants > 1), WITNESS, REPEATED), OPEN)
     keep = copied | (variants > 1)
     order = order[keep]
-    return pa.table([keys[order], starts[order].astype("i8"), stops[order].astype("i8"), kind[keep].astype("i4")], ["row_key", "start", "stop", "kind"])
+    starts = starts[order].astype("i8")
+    return pa.table([keys[order], starts, starts + sizes[order], kind[keep].astype("i4")], ["row_key", "start", "stop", "kind"])
 
 
 def _find_starts(width: int, buckets: int):
