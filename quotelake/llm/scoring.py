@@ -25,7 +25,7 @@ from .storage import shuffle_partitions, stored
 COMMON_SHARE, MANY = 0.1, 64
 _COLUMNS = {"bucket": pa.int32(), "word": pa.int64(), "ids": pa.binary(), "words": pa.binary(), "trained": pa.binary(), "texts": pa.binary(), "at": pa.binary(), "times": pa.binary()}
 _BLOCK_SCHEMA = "bucket int, word long, ids binary, words binary, trained binary, texts binary, at binary, times binary"
-_SUMS_SCHEMA = "doc_id long, base double, known long, tokens long, distinct long, word long, count long"
+_SUMS_SCHEMA = "block long, ids binary, base binary, known binary, tokens long, distinct long, word long, count long"
 
 
 def _runs(sorted_values: np.ndarray) -> np.ndarray:
@@ -64,7 +64,7 @@ def _count_blocks(buckets: int):
                 continue
             pairs = slice(ends[i], ends[j])
             here, local = np.unique(at[pairs], return_inverse=True)
-            yield b, None, ids[here].tobytes(), word[i:j].tobytes(), trained[i:j].astype("<u4").tobytes(), texts[i:j].astype("<u4").tobytes(), local.astype("<u4").tobytes(), times[pairs].astype("<u4").tobytes()
+            yield b, int(ids[0]), ids[here].tobytes(), word[i:j].tobytes(), trained[i:j].astype("<u4").tobytes(), texts[i:j].astype("<u4").tobytes(), local.astype("<u4").tobytes(), times[pairs].astype("<u4").tobytes()
 
     def run(batches):
         for batch in batches:
@@ -88,7 +88,7 @@ def _count_blocks(buckets: int):
 
 def _sum_bucket(table: pa.Table) -> pa.Table:
     """Global counts of one bucket's words, and what they add to each text's score."""
-    rows = table.select(["ids", "words", "trained", "texts", "at", "times"]).to_pylist()
+    rows = table.select(["word", "ids", "words", "trained", "texts", "at", "times"]).to_pylist()
     word = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows])
     trained = np.concatenate([np.frombuffer(r["trained"], "<u4") for r in rows]).astype(np.float64)
     texts = np.concatenate([np.frombuffer(r["texts"], "<u4") for r in rows])
@@ -102,16 +102,25 @@ def _sum_bucket(table: pa.Table) -> pa.Table:
         per, at, times = (np.frombuffer(r[k], "<u4") for k in ("texts", "at", "times"))
         out.append((ids, np.bincount(at, np.repeat(value[a : a + n], per) * times, len(ids)), np.bincount(at, np.repeat(seen[a : a + n], per) * times, len(ids))))
         a += n
-    ids, base, known = (np.concatenate(x) for x in zip(*out))
-    blank = lambda n: pa.nulls(n, pa.int64())
-    of_texts = [pa.array(ids), pa.array(base), pa.array(known.astype(np.int64)), *[blank(len(ids))] * 4]
-    total = [blank(1), pa.nulls(1, pa.float64()), blank(1), pa.array([int(counts.sum())]), pa.array([int((counts > 0).sum())]), blank(1), blank(1)]
+    blank = lambda n, kind=pa.int64(): pa.nulls(n, kind)
+    packed = lambda k: pa.array([x[k].astype("f8" if k == 1 else "i8").tobytes() for x in out], pa.binary())
+    of_texts = [pa.array([r["word"] for r in rows], pa.int64()), packed(0), packed(1), packed(2), *[blank(len(rows))] * 4]
+    none = lambda n: [blank(n), *[blank(n, pa.binary())] * 3]
+    total = [*none(1), pa.array([int(counts.sum())]), pa.array([int((counts > 0).sum())]), blank(1), blank(1)]
     k = len(asked)
-    of_words = [blank(k), pa.nulls(k, pa.float64()), blank(k), blank(k), blank(k), pa.array(distinct[asked].view(np.int64)), pa.array(counts[asked].astype(np.int64))]
-    names = ["doc_id", "base", "known", "tokens", "distinct", "word", "count"]
+    of_words = [*none(k), blank(k), blank(k), pa.array(distinct[asked].view(np.int64)), pa.array(counts[asked].astype(np.int64))]
+    names = ["block", "ids", "base", "known", "tokens", "distinct", "word", "count"]
     return pa.concat_tables([pa.table(x, names) for x in (of_texts, total, of_words)])
 
 
+def _sum_block(table: pa.Table) -> pa.Table:
+    """Add up what all buckets found for the texts of one block."""
+    ids, base, known = (np.concatenate([np.frombuffer(x, t) for x in table[k].to_pylist()]) for k, t in (("ids", "i8"), ("base", "f8"), ("known", "i8")))
+    texts, at = np.unique(ids, return_inverse=True)
+    sums = [np.bincount(at, x, len(texts)) for x in (base, known)]
+    return pa.table([texts, sums[0], sums[1].astype(np.int64)], ["doc_id", "base", "known"])
+
+
 def _sum_common(batches):
     """What one common word adds to the texts of a block."""
     for batch in batches:
@@ -140,7 +149,7 @@ def unigram_scores(docs: DataFrame, training: str = "training", id_col: str = "d
     sums = stored(blocks.where("bucket >= 0").groupBy("bucket").applyInArrow(_sum_bucket, _SUMS_SCHEMA), "word-sums")
     counts = sums.where("word is not null").select("word", "count")
     common = blocks.where("bucket < 0").join(counts, "word").select("ids", "times", "count")
-    parts = sums.where("doc_id is not null").select("doc_id", "base", "known").unionByName(common.mapInArrow(_sum_common, "doc_id long, base double, known long"))
+    parts = sums.where("block is not null").groupBy("block").applyInArrow(_sum_block, "doc_id long, base double, known long").unionByName(common.mapInArrow(_sum_common, "doc_id long, base double, known long"))
     texts = docs.select("doc_id", F.lit(0.0).alias("base"), F.lit(0).cast("long").alias("known"), F.lit(1).cast("long").alias("ends"))
     ends = docs.where("trains").count()
     total = sums.agg(F.sum("tokens"), F.sum("distinct")).first()
