@@ -152,6 +152,8 @@ def process_runs(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DEFAUL
     (``rates``, ``staging``, ``assets``, ``facts``, ``tiers``, ``purge``); an
     exception it raises stops the processing there, as a crash would.
 
+    What the selected runs wrote before is replaced, also where they now write nothing.
+
     Returns the report of selected runs that were skipped: run_id and reason
     (``fx_rejected``: no accepted FX batch; ``no_listings``: nothing landed).
     """
@@ -170,7 +172,7 @@ def process_runs(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DEFAUL
     have = wh.read("dim_currency").select("currency_id")
     new_cur = _materialize(cur.join(have, "currency_id", "left_anti"))
     wh.append("dim_currency", new_cur)
-    wh.write_runs("fact_rate", rate_rows(batches, pair))
+    wh.write_runs("fact_rate", rate_rows(batches, pair), sel_ids)
     step("rates")
 
     # 2. Staging.
@@ -192,11 +194,11 @@ def process_runs(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DEFAUL
     old = wh.read("fact_quote").join(sel_ids, "run_id", "left_anti")
     old = _with_order(old, runs)
     facts = _materialize(fact_rows(new_listings, events, old, pair))
-    wh.write_runs("fact_quote", facts)
+    wh.write_runs("fact_quote", facts, sel_ids)
     step("facts")
 
     # 5. Tier facts, written even for runs that wrote no quote facts.
-    wh.write_runs("fact_tier", tier_rows(new_listings))
+    wh.write_runs("fact_tier", tier_rows(new_listings), sel_ids)
     step("tiers")
 
     # 6. Purge the selected runs from staging.

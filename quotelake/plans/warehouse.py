@@ -144,8 +144,12 @@ class Warehouse:
         )
         self._made.add(self.path(name))
 
-    def write_runs(self, name: str, df: DataFrame) -> None:
-        """Replace the runs present in ``df``; every other run stays as it was."""
+    def write_runs(self, name: str, df: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Replace the runs present in ``df``; every other run stays as it was.
+
+        Runs listed in ``replaced`` (a DataFrame with ``run_id``) lose their stored
+        rows even if ``df`` holds no row of them, as when a rerun rejects a run.
+        """
         schema, part = schemas.WAREHOUSE[name]
         assert part == "run_id"
         new = df.select(*schema.fieldNames()).join(self.runs, "run_id", "inner")
@@ -163,6 +167,8 @@ class Warehouse:
         )
         # The kept rows are read from the table being rewritten: materialise first.
         self._overwrite_days(name, keep.unionByName(new).checkpoint(eager=True))
+        if replaced is not None:
+            self.purge_runs(name, replaced.join(new.select("run_id"), "run_id", "left_anti"))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an unpartitioned table (the dimensions)."""

@@ -2,11 +2,16 @@
 price, a null rank and a tiny price."""
 
 import tempfile
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.plans import collector_jobs
+from quotelake.plans.collector import Landed, process_runs
+from quotelake.plans.warehouse import Warehouse
+from quotelake.session import new_job_dir
 from tests import scenario
 
 
@@ -67,3 +72,19 @@ def test_resume_and_catch_up_equal_batch(spark, folder):
 
     got = _facts(collector_jobs.catch_up_new_runs(spark, folder, dt.datetime(2024, 1, 1, 10, 30)))
     assert got == {k: v for k, v in EXPECTED.items() if k[0] in ("r2", "r3", "r4")}
+
+
+def test_rerun_with_rejected_rates_leaves_nothing_of_the_run(spark, folder):
+    landed = Landed.read(spark, folder)
+    wh = Warehouse(spark, new_job_dir(spark, "rerun"), landed.runs())
+    process_runs(wh, landed, landed.run_log.select("run_id"))
+    tables = ("fact_rate", "fact_quote", "fact_tier")
+    rows = lambda name: sorted(map(str, wh.read(name).collect()))
+    others = {name: [r for r in rows(name) if "run_id='r4'" not in r] for name in tables}
+    assert all(len(others[name]) < len(rows(name)) for name in tables)
+
+    # Made up for this test: a failed response.
+    failed = landed.fx.withColumn("http_status", F.when(F.col("run_id") == "r4", 500).otherwise(F.col("http_status")))
+    report = process_runs(wh, replace(landed, fx=failed), spark.createDataFrame([("r4",)], "run_id string"))
+    assert [tuple(r) for r in report.collect()] == [("r4", "fx_rejected")]
+    assert {name: rows(name) for name in tables} == others
