@@ -20,3 +20,15 @@ def test_links_equal_all_pairs(spark):
     assert all(got[i] <= n for i, n in enumerate(true)) and sum(got.values()) >= 0.9 * true.sum()
     assert vectors.recall(df, found) >= 0.9
     assert vectors.near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_copies_and_tight_groups(spark):
+    """Made-up vectors: 300 equal ones, 700 almost equal ones, and some far from all others."""
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=16)
+    v = np.concatenate([np.tile(centre, (300, 1)), centre + rng.normal(size=(700, 16)) * 0.01, np.eye(16) * 3])
+    df = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(v.astype("f4"))], "vec_id long, embedding array<float>, label int")
+    got = vectors.near_duplicate_vectors(df).collect()
+    assert len(got) == 1016
+    assert {(r["n_links"], r["component_id"]) for r in got if r["vec_id"] < 1000} == {(999, 0)}
+    assert all(r["n_links"] == 0 and r["kept"] for r in got if r["vec_id"] >= 1000)
