@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .graphs import components
+from .graphs import components, smallest_reachable
 from .storage import stored
 
 SIMILARITY = 0.93
@@ -198,18 +198,6 @@ def _build(table: pa.Table) -> pa.Table:
     return pa.table([table["vec_id"], pa.array(lists, pa.list_(pa.int64()))], ["vec_id", "edges"])
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    root = np.arange(n)
-    while True:
-        new = root.copy()
-        np.minimum.at(new, a, root[b])
-        np.minimum.at(new, b, root[a])
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _link(least: float):
     def run(table: pa.Table) -> pa.Table:
         order = np.argsort(table["vec_id"].to_numpy())
@@ -237,7 +225,7 @@ def _link(least: float):
             first = np.where(common, np.minimum(first, keys[a, k]), first)
         own = first == mine
         links = (np.bincount(a[own], copies[b[own]], n) + np.bincount(b[own], copies[a[own]], n)).astype(int)
-        return pa.table([table["vec_id"], pa.array(links, pa.int64()), pa.array(ids[_roots(n, a, b)])], ["vec_id", "links", "root"])
+        return pa.table([table["vec_id"], pa.array(links, pa.int64()), pa.array(ids[smallest_reachable(n, a, b)])], ["vec_id", "links", "root"])
 
     return run
 
