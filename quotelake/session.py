@@ -38,7 +38,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Only where none is set is one chosen here: in local mode a fresh folder
     under the system temporary folder (there is only one machine); on a
     cluster a ``_quotelake_checkpoints`` folder inside the SQL warehouse
-    folder, which a cluster keeps on shared storage.
+    folder. Where that is on a machine's own disk, as it is by default, other
+    machines could not read it, and this raises an error instead.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 path = tempfile.mkdtemp(prefix="quotelake-checkpoints-")
             else:
                 path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quotelake_checkpoints"
+                if path.startswith("file:"):
+                    raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir() or path
     return path.rstrip("/")

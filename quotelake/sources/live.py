@@ -1,9 +1,10 @@
 """A live markets-feed source: one input partition per page, fetched on the executors.
 
 The feed serves pages of at most ``per_page`` assets ordered by market cap.
-Each partition fetches one page, waits ``throttle_seconds`` after every
-``throttle_every`` pages of its own position, and yields the page's listings
-with the declared listing schema. Fetching is a function of (page, per_page)
+Each partition fetches one page and yields its listings with the declared
+listing schema. At most ``throttle_every`` pages are fetched in any one turn of
+``throttle_seconds``, however many partitions run side by side: every page has a
+time before which it is not fetched. Fetching is a function of (page, per_page)
 returning (status, body), so any HTTP client -- or a recorded feed -- can be
 plugged in.
 """
@@ -35,8 +36,9 @@ def http_fetch(endpoint: str, vs_currency: str = "usd", timeout: float = 30.0):
 
 
 class _Page(InputPartition):
-    def __init__(self, page: int):
+    def __init__(self, page: int, not_before: float):
         self.page = page
+        self.not_before = not_before
 
 
 def _typed(obj: dict, field) -> object:
@@ -66,11 +68,12 @@ class MarketPagesReader(DataSourceReader):
 
     def partitions(self):
         # Round the page count up; the listings are trimmed to ``total`` by rank downstream.
-        return [_Page(p) for p in range(1, math.ceil(self.total / self.per_page) + 1)]
+        pages, now = math.ceil(self.total / self.per_page), time.time()
+        turn = lambda p: (p - 1) // self.throttle_every if self.throttle_every else 0
+        return [_Page(p, now + turn(p) * self.throttle_seconds) for p in range(1, pages + 1)]
 
     def read(self, partition: _Page):
-        if self.throttle_every and (partition.page - 1) // self.throttle_every > 0 and (partition.page - 1) % self.throttle_every == 0:
-            time.sleep(self.throttle_seconds)
+        time.sleep(max(0.0, partition.not_before - time.time()))
         status, body = self.fetch(partition.page, self.per_page)
         if status != 200 or body is None:
             if self.skip_failed:

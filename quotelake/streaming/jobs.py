@@ -176,6 +176,47 @@ def stream_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+RATE_STATE = "rate_us long, ld timestamp_ntz, rid string, exchange_rate decimal(16,2), batch_id long"
+
+
+def update_current_rates(batch: DataFrame, batch_id: int, runs: DataFrame, out: str, state_dir: str) -> None:
+    """Store the rate in force at each run of a micro-batch of FX responses.
+
+    State rows carry the batch that wrote them and only earlier batches' are
+    read, so a batch that runs again after a stop gives the same rates.
+    """
+    spark = runs.sparkSession
+    b = fx_batches(batch)
+    probes = b.select("run_id").join(runs, "run_id").withColumn("run_bucket", run_bucket("logical_date"))
+    ev = rate_events(rate_rows(b), runs)
+    best = F.struct(F.col("rate_us"), F.col("run_key"), F.col("exchange_rate"))
+    e = ev.select("run_id", "run_key", "run_bucket", best.alias("_v"), F.lit(False).alias("_probe"))
+    p = probes.select("run_id", "run_key", "run_bucket", F.lit(None).cast(e.schema["_v"].dataType).alias("_v"),
+                      F.lit(True).alias("_probe"))
+    both = e.unionByName(p).withColumn("_k", F.lit(0)).withColumn("_ord", F.struct("run_key", F.col("_probe").cast("int")))
+    scanned = prior_best(both, ["_k"], F.col("_v"), "_best", order="_ord", bucket="run_bucket")
+    cur = scanned.filter("_probe").select("run_id", "_best")
+    if _has(spark, state_dir):
+        prev = spark.read.schema(RATE_STATE).parquet(state_dir).filter(F.col("batch_id") < batch_id).agg(
+            F.max(F.struct("rate_us", "ld", "rid", "exchange_rate")).alias("p")).first()["p"]
+        if prev is not None:
+            rate = F.lit(None if prev["exchange_rate"] is None else str(prev["exchange_rate"])).cast(schemas.RATE)
+            held = F.struct(
+                F.lit(prev["rate_us"]).cast("long").alias("rate_us"),
+                F.struct(F.lit(prev["ld"].isoformat()).cast("timestamp_ntz").alias("logical_date"),
+                         F.lit(prev["rid"]).alias("run_id")).alias("run_key"),
+                rate.alias("exchange_rate"),
+            )
+            cur = cur.withColumn("_best", F.coalesce(F.greatest("_best", held), held))
+    cur = cur.checkpoint(eager=True)
+    replace_runs(spark, out, cur.select("run_id", F.col("_best.exchange_rate").alias("current_rate"),
+                 F.timestamp_micros(F.col("_best.rate_us")).cast("timestamp_ntz").alias("current_rate_date")), runs)
+    top = cur.agg(F.max("_best").alias("b")).select(
+        F.col("b.rate_us").alias("rate_us"), F.col("b.run_key.logical_date").alias("ld"),
+        F.col("b.run_key.run_id").alias("rid"), F.col("b.exchange_rate").alias("exchange_rate")).filter("rate_us IS NOT NULL")
+    top.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(state_dir)
+
+
 def stream_latest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The USD->ARS rate in force at each run, kept as FX responses stream in.
 
@@ -187,38 +228,9 @@ def stream_latest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, out, state_dir, ckpt = root + "/landing/fx", root + "/current", root + "/state", root + "/checkpoint"
     phase = _phased(spark, data_dir, "fx_responses", landing)
     runs = run_order(read_landed(spark, data_dir, "run_log"))
-    st_schema = "rate_us long, ld timestamp_ntz, rid string, exchange_rate decimal(16,2)"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        b = fx_batches(batch)
-        probes = b.select("run_id").join(runs, "run_id").withColumn("run_bucket", run_bucket("logical_date"))
-        ev = rate_events(rate_rows(b), runs)
-        best = F.struct(F.col("rate_us"), F.col("run_key"), F.col("exchange_rate"))
-        e = ev.select("run_id", "run_key", "run_bucket", best.alias("_v"), F.lit(False).alias("_probe"))
-        p = probes.select("run_id", "run_key", "run_bucket", F.lit(None).cast(e.schema["_v"].dataType).alias("_v"),
-                          F.lit(True).alias("_probe"))
-        both = e.unionByName(p).withColumn("_k", F.lit(0)).withColumn("_ord", F.struct("run_key", F.col("_probe").cast("int")))
-        scanned = prior_best(both, ["_k"], F.col("_v"), "_best", order="_ord", bucket="run_bucket")
-        cur = scanned.filter("_probe").select("run_id", "_best")
-        if _has(spark, state_dir):
-            prev = spark.read.schema(st_schema).parquet(state_dir).agg(
-                F.max(F.struct("rate_us", "ld", "rid", "exchange_rate")).alias("p")).first()["p"]
-            if prev is not None:
-                rate = F.lit(None if prev["exchange_rate"] is None else str(prev["exchange_rate"])).cast(schemas.RATE)
-                held = F.struct(
-                    F.lit(prev["rate_us"]).cast("long").alias("rate_us"),
-                    F.struct(F.lit(prev["ld"].isoformat()).cast("timestamp_ntz").alias("logical_date"),
-                             F.lit(prev["rid"]).alias("run_id")).alias("run_key"),
-                    rate.alias("exchange_rate"),
-                )
-                cur = cur.withColumn("_best", F.coalesce(F.greatest("_best", held), held))
-        cur = cur.checkpoint(eager=True)
-        replace_runs(spark, out, cur.select("run_id", F.col("_best.exchange_rate").alias("current_rate"),
-                     F.timestamp_micros(F.col("_best.rate_us")).cast("timestamp_ntz").alias("current_rate_date")), runs)
-        top = cur.agg(F.max("_best").alias("b")).select(
-            F.col("b.rate_us").alias("rate_us"), F.col("b.run_key.logical_date").alias("ld"),
-            F.col("b.run_key.run_id").alias("rid"), F.col("b.exchange_rate").alias("exchange_rate")).filter("rate_us IS NOT NULL")
-        top.write.mode("append").parquet(state_dir)
+        update_current_rates(batch, batch_id, runs, out, state_dir)
 
     for k in range(2):
         phase(k)

@@ -1,10 +1,11 @@
 """The live markets source against an invented in-memory feed (made up for the test)."""
 
 import json
+import time
 
 import pytest
 
-from quotelake.sources.live import register
+from quotelake.sources.live import MarketPagesReader, register
 
 
 def fake_feed(n_assets: int, failing: set[int] = frozenset()):
@@ -37,3 +38,12 @@ def test_failed_page_raises_unless_skipped(spark):
     ok = (spark.read.format("market_pages").option("total", 6).option("per_page", 3)
           .option("throttle_seconds", 0).option("skip_failed_pages", "true").load())
     assert ok.count() == 3
+
+
+def test_pages_are_fetched_in_turns():
+    reader = MarketPagesReader({"total": "7", "per_page": "1", "throttle_every": "3", "throttle_seconds": "0.5"}, fake_feed(7))
+    pages = reader.partitions()
+    start = pages[0].not_before
+    assert [round(p.not_before - start, 3) for p in pages] == [0, 0, 0, 0.5, 0.5, 0.5, 1.0]
+    assert [row[1] for row in reader.read(pages[6])] == ["coin-7"]
+    assert time.time() >= start + 1.0

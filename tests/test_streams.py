@@ -1,7 +1,10 @@
 """Streams, drained across a restart from their checkpoint, equal the batch jobs."""
 
+from pyspark.sql import functions as F
+
 from quotelake.plans import collector_jobs, fx_reports, listing_reports, run_reports
 from quotelake.plans.common import runs
+from quotelake.sources.tables import read_landed, run_order
 from quotelake.streaming import jobs as streams
 
 
@@ -40,3 +43,19 @@ def test_latest_rate(spark, sf0001):
             continue
         best = max(seen, key=lambda x: (x[1], x[0]))
         assert got[run] == (best[2], best[1]), run
+
+
+def test_latest_rate_of_a_batch_that_runs_twice(spark, sf0001, tmp_path):
+    """A stop after a batch's writes and before its commit makes the stream run it again."""
+    order = run_order(read_landed(spark, sf0001, "run_log"))
+    fx = read_landed(spark, sf0001, "fx_responses").join(order.select("run_id", "logical_date"), "run_id")
+    middle = fx.selectExpr("percentile_approx(unix_seconds(cast(logical_date as timestamp)), 0.5)").first()[0]
+    early = F.unix_seconds(F.col("logical_date").cast("timestamp")) <= middle
+    halves = [fx.filter(early).drop("logical_date"), fx.filter(~early).drop("logical_date")]
+    out, state = f"{tmp_path}/current", f"{tmp_path}/state"
+    read = lambda: _rows(spark.read.parquet(out), ["run_id", "current_rate", "current_rate_date"])
+    for batch_id, half in enumerate(halves):
+        streams.update_current_rates(half, batch_id, order, out, state)
+    once = read()
+    streams.update_current_rates(halves[1], 1, order, out, state)
+    assert read() == once
