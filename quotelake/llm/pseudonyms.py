@@ -11,15 +11,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Country codes; those not listed by their first digits have three.
+_COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+#: One more digit of a phone number, with what may stand before it.
+_NEXT = r"(?:\)?[ .\-/]?\(?[0-9])"
+_PHONES = [
+    # Countries whose numbers all have one length, then all others.
+    rf"\+1{_NEXT}{{10}}",
+    rf"\+3[34]{_NEXT}{{9}}",
+    rf"\+44{_NEXT}{{10}}",
+    rf"\+[1-9]{_NEXT}{{7,14}}",
+    r"(?:\([0-9]{2,4}\)|[0-9]{3})[ .\-]?[0-9]{3}[ .\-][0-9]{4}",
+    # National numbers with a leading zero: in pairs or unseparated, and after an area code.
+    r"0[1-9](?:[ .\-]?[0-9]{2}){4}",
+    r"\(?0[1-9][0-9]{1,3}\)?[ /\-][0-9]{3,8}(?:[ \-][0-9]{2,5}){0,2}",
+    r"[6-9][0-9]{2}(?: [0-9]{2}){3}",
+]
 #: What may hold personal data, by kind; a value must also pass its kind's validation.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
-    "token": r"(?<![A-Za-z0-9])(?=[A-Za-z_\-]*[0-9])(?=[0-9_\-]*[A-Za-z])[A-Za-z0-9_\-]{24,128}(?![A-Za-z0-9])",
+    "token": r"(?<![A-Za-z0-9])(?=[A-Za-z_\-]*[0-9])(?=[0-9_\-]*[A-Za-z])[A-Za-z0-9_\-]{24,}(?![A-Za-z0-9])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
-    "date": r"(?<![0-9\-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9\-])",
+    "date": r"(?<![0-9\-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9\-])|(?<![0-9./\-])[0-9]{1,2}(?:/[0-9]{1,2}/|\.[0-9]{1,2}\.|-[0-9]{1,2}-)[0-9]{4}(?![./\-]?[0-9])",
     "identity": r"(?<![0-9\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9\-])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .\-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .\-]?[0-9]{3}[ .\-][0-9]{4}(?![0-9])",
-    "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ \-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])",
+    "phone": rf"(?<![0-9A-Za-z])(?:{'|'.join(_PHONES)})(?![0-9])",
+    "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ \-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}(?: [0-9]{6} |-[0-9]{6}-)[0-9]{5})(?![0-9])",
 }
 _ANY = "|".join(PATTERNS.values()).replace(r"\1", r"[ \-]").replace(r"([ \-])", r"[ \-]")
 ROUNDS = 10
@@ -83,15 +99,31 @@ def pseudonym(value: Column, key: str) -> Column:
     pair = feistel(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], F.lit(65536), F.lit(65536), key + "address")
     quad = F.transform(F.array(pair), lambda p: F.concat_ws(".", F.floor(p["l"] / 256), p["l"] % 256, F.floor(p["r"] / 256), p["r"] % 256))[0]
     address = F.when(F.array_max(octets) < 256, quad)
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit("1800-01-01").cast("date"))
+    # Day first, or month first where only that is a date.
+    parts = F.split(value, r"[./\-]")
+    iso, month_first = F.length(parts[0]) == 4, parts[1].cast("int") > 12
+    two = lambda part: F.lpad(part, 2, "0")
+    written = F.when(iso, value).when(month_first, F.concat_ws("-", parts[2], two(parts[0]), two(parts[1]))).otherwise(F.concat_ws("-", parts[2], two(parts[1]), two(parts[0])))
+    day = F.datediff(F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date"), F.lit("1800-01-01").cast("date"))
     moved = feistel(F.floor(day / _DAY_HALVES[1]), day % _DAY_HALVES[1], F.lit(_DAY_HALVES[0]), F.lit(_DAY_HALVES[1]), key + "date")
-    date = F.when((day >= 0) & (day < _DAYS), F.date_add(F.lit("1800-01-01").cast("date"), F.transform(F.array(moved), lambda p: (p["l"] * _DAY_HALVES[1] + p["r"]).cast("int"))[0]).cast("string"))
+
+    def in_layout(new: Column) -> Column:
+        short = F.length(value) < 10
+        y, m, d = F.substring(new, 1, 4), *[F.when(short, F.regexp_replace(x, "^0", "")).otherwise(x) for x in (F.substring(new, 6, 2), F.substring(new, 9, 2))]
+        mark = F.substring(value, F.length(value) - 4, F.lit(1))
+        return F.when(iso, new).when(month_first, F.concat(m, mark, d, mark, y)).otherwise(F.concat(d, mark, m, mark, y))
+
+    new_day = F.transform(F.array(moved), lambda p: in_layout(F.date_add(F.lit("1800-01-01").cast("date"), (p["l"] * _DAY_HALVES[1] + p["r"]).cast("int")).cast("string")))[0]
+    date = F.when((day >= 0) & (day < _DAYS), new_day)
     # A country code stays, so that the number remains one of its country.
-    code = F.regexp_extract(value, r"^(\+[0-9]{1,3}[ .\-]|\+[0-9])", 1)
+    code = F.regexp_extract(value, f"^({_COUNTRY})", 1)
     national = F.substring(value, F.length(code) + 1, F.length(value))
-    phone = F.concat(code, _in_place(national, permute_digits(F.regexp_replace(national, "[^0-9]", ""), key + "phone")))
+    new_number = F.concat(code, _in_place(national, permute_digits(F.regexp_replace(national, "[^0-9]", ""), key + "phone")))
+    phone = F.when(F.length(digits).between(8, 15), new_number)
     email = F.concat(F.lit("user"), F.lpad(F.pmod(_keyed(key + "email", F.lower(value)), F.lit(10**15)).cast("string"), 15, "0"), F.lit("@mail.invalid"))
-    token = F.substring(F.sha2(F.concat(F.lit(key + "token"), value), 512), F.lit(1), F.length(value))
+    # One digest for every 128 characters.
+    digest = lambda i: F.sha2(F.concat(F.lit(key + "token"), F.when(i > 0, i.cast("string")).otherwise(""), value), 512)
+    token = F.substring(F.array_join(F.transform(F.sequence(F.lit(0), F.floor((F.length(value) - 1) / 128).cast("int")), digest), ""), F.lit(1), F.length(value))
     return (
         F.when(kind("email"), email)
         .when(kind("address"), address)

@@ -154,6 +154,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert found[2]["text"] in new.replace(" ", "") and found[3]["text"] is None and found[4]["text"] == ""
 
 
+def test_pseudonyms_of_international_layouts(spark):
+    # Invented or documentation values, none of a real person; the token is made up.
+    values = ["+15551234567", "+44 20 7946 0958", "+49 (0)30 123456", "01 23 45 67 89", "0123456789", "030 12345678", "31/12/1999", "12/31/1999", "12.05.1980", "1.5.1980", "3782 822463 10005", "a1B2" * 75]
+    others = ["99.99.1999", "3782 822463 10006", "1.2.3", "12 000 000", "2024"]
+    df = spark.createDataFrame([(i, f"see {v}, then 200 more") for i, v in enumerate(values + others)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in pseudonyms.pseudonymise(df, "key").collect()}
+    for i, v in enumerate(values):
+        new = found[i]["text"].removeprefix("see ").removesuffix(", then 200 more")
+        assert found[i]["n_replaced"] == 1 and new != v, v
+        assert re.sub(r"\d+", "", new) == re.sub(r"\d+", "", v) or v.startswith("a1"), (v, new)
+        assert len(new) == len(v) or v == "1.5.1980"
+    assert found[0]["text"].startswith("see +1") and found[1]["text"].startswith("see +44 ")
+    assert [found[len(values) + i]["n_replaced"] for i in range(len(others))] == [0] * len(others)
+
+
 def test_digit_permutation_is_one_to_one(spark):
     df = spark.range(1000).selectExpr("lpad(cast(id as string), 3, '0') as d")
     assert df.select(pseudonyms.permute_digits(df.d, "k").alias("p")).distinct().count() == 1000
