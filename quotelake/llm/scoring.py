@@ -2,21 +2,23 @@
 
 :func:`unigram_scores` counts every word of the training texts and scores each
 text with add-one smoothing. :class:`MixingModel` predicts texts bit by bit: a
-predictor for each context length reads hashed byte counts, gated weights learned
-online combine them in the logistic domain, and an adaptive map refines the
-result. Its total over a text's bits gives bits per byte.
+predictor for each context length reads the counts of the bytes that followed,
+gated weights combine them in the logistic domain, and an adaptive map refines
+the result. Its total over a text's bits gives bits per byte.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import LOWER, text_blocks, word_hashes, words
+from .arrays import LOWER, mix, text_blocks, word_hashes, words
 from .storage import shuffle_partitions, stored
 
 # --- word counts -------------------------------------------------------------
@@ -166,52 +168,79 @@ def unigram_scores(docs: DataFrame, training: str = "training", id_col: str = "d
 
 # --- context mixing ----------------------------------------------------------
 
-ORDERS, SLOTS = (1, 2, 3), 1 << 14
-_CHUNK = 1 << 16
+#: Context lengths in bytes. Those up to SHARED have at most 2^24 different entries and go to every task;
+#: the counts of longer ones stay in a distributed table, dealt by the SHARED + 1 nearest bytes.
+ORDERS, SHARED = (1, 2, 3, 4, 5), 2
+_TEXTS_BYTES, _STEP = 4 << 20, 1 << 13
+_CONTEXTS = "bucket int, grams binary, times binary"
 
 
-def _slots(grams: np.ndarray, order: int) -> np.ndarray:
-    """Table row of the ``order`` bytes before the last byte of each 4-byte gram."""
-    context = (grams >> np.uint32(8)) & np.uint32((1 << 8 * order) - 1)
-    return (context * np.uint32(0x9E3779B1) ^ context >> np.uint32(7)) * np.uint32(0x85EBCA6B) >> np.uint32(18)
+def _tail(order: int) -> np.uint64:
+    """Mask of a gram's last byte and the ``order`` bytes before it."""
+    return np.uint64((1 << 8 * (order + 1)) - 1)
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each byte with the three before it in its text (zeros before the start)."""
-    grams = data.astype(np.uint32)
-    for k in (1, 2, 3):
-        before = np.zeros(len(data), np.uint32)
+    """Each byte with those before it in its text that make its longest context (zeros before the start)."""
+    grams = data.astype(np.uint64)
+    for k in ORDERS:
+        before = np.zeros(len(data), np.uint64)
         before[k:] = data[:-k]
         for j in range(k):
             at = offsets[:-1] + j
             before[at[at < offsets[1:]]] = 0
-        grams |= before << np.uint32(8 * k)
+        grams |= before << np.uint64(8 * k)
     return grams
 
 
-def _byte_counts(batches):
-    counts = np.zeros((len(ORDERS), SLOTS * 256), np.uint32)
+def _tally(grams: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in order, and the sum of their ``times``."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = _runs(grams)
+    return grams[first], np.add.reduceat(times[order], first) if len(first) else times[:0]
+
+
+def _dealt(grams: np.ndarray, buckets: int):
+    """Yield (bucket, places of its grams); grams that share a context longer than SHARED share a bucket."""
+    near = mix(grams >> np.uint64(8) & _tail(SHARED))
+    bucket = ((near >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    for places in np.split(order, _runs(bucket[order])[1:]) if len(order) else []:
+        yield int(bucket[places[0]]), places
+
+
+def _joined(column, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
+
+
+def _count_grams(buckets: int):
+    def run(batches):
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(0), _TEXTS_BYTES):
+                grams = np.sort(_grams(data, offsets))
+                first = _runs(grams)
+                grams, times = grams[first], np.diff(np.append(first, len(grams)))
+                rows = [(b, grams[at].tobytes(), times[at].astype("i8").tobytes()) for b, at in _dealt(grams, buckets)]
+                if rows:
+                    columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))]
+                    yield pa.RecordBatch.from_arrays(columns, ["bucket", "grams", "times"])
+
+    return run
+
+
+def _add_grams(table: pa.Table) -> pa.Table:
+    grams, times = _tally(_joined(table["grams"], "u8"), _joined(table["times"], "i8"))
+    cuts = range(0, len(grams), 1 << 20)
+    part = lambda x: pa.array([x[a : a + (1 << 20)].tobytes() for a in cuts], pa.binary())
+    return pa.table([pa.array([table["bucket"][0].as_py()] * len(cuts), pa.int32()), part(grams), part(times)], ["bucket", "grams", "times"])
+
+
+def _shared_counts(batches):
+    """Counts of the contexts that go to every task."""
     for batch in batches:
-        for _, data, offsets in text_blocks(batch.column(0), 8 << 20):
-            grams = _grams(data, offsets)
-            for k, order in enumerate(ORDERS):
-                at, n = np.unique(_slots(grams, order) << np.uint32(8) | data, return_counts=True)
-                counts[k, at] += n.astype(np.uint32)
-    for k in range(len(ORDERS)):
-        for c in range(0, SLOTS * 256, _CHUNK):
-            part = counts[k, c : c + _CHUNK]
-            at = np.flatnonzero(part)
-            if len(at):
-                row = [[k], [c], [at.astype("<u2").tobytes()], [part[at].astype("<u8").tobytes()]]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], ["k", "chunk", "at", "n"])
-
-
-def _add_counts(table: pa.Table) -> pa.Table:
-    total = np.zeros(_CHUNK, np.uint64)
-    for at, n in zip(table["at"].to_pylist(), table["n"].to_pylist()):
-        total[np.frombuffer(at, "<u2")] += np.frombuffer(n, "<u8")
-    at = np.flatnonzero(total)
-    return pa.table([table["k"][:1], table["chunk"][:1], pa.array([at.astype("<u2").tobytes()]), pa.array([total[at].tobytes()])], ["k", "chunk", "at", "n"])
+        grams, times = _tally(_joined(batch.column(1), "u8") & _tail(SHARED), _joined(batch.column(2), "i8"))
+        yield pa.RecordBatch.from_arrays([pa.array(grams.astype("i8")), pa.array(times)], ["gram", "times"])
 
 
 def _stretch(p):
@@ -223,110 +252,209 @@ def _squash(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _running(grams: np.ndarray, times: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, n = _tally(grams & _tail(order), times)
+    return keys, np.concatenate(([0], np.cumsum(n))).astype(np.float64)
+
+
 @dataclass
 class MixingModel:
-    """Frozen byte counts, mixing weights and adaptive map."""
+    """Byte counts by context, mixing weights and adaptive map."""
 
-    #: For each context length, running sums over the 256 bytes that may follow.
-    sums: np.ndarray
-    #: Mixing weights by gate; a gate is the bit's place and how often the longest context was seen.
+    #: For each context length, contexts with their next byte in order, and running sums of their counts.
+    counts: list[tuple[np.ndarray, np.ndarray]]
+    #: Mixing weights by gate; a gate is the bit's place and the number of context lengths seen before.
     weights: np.ndarray
     #: Refined probability by bit place and mixed probability, as hits and trials.
     refined: np.ndarray
-
-    GATES, BINS = 8 * 6, 33
-
-    def _inputs(self, grams: np.ndarray):
-        """For each gram and bit of its last byte: inputs, gate and the bit."""
-        byte = (grams & np.uint32(255)).astype(np.int64)
-        inputs = np.empty((len(grams), 8, len(ORDERS) + 1))
-        inputs[:, :, -1] = 0.3
-        gates, bits = np.empty((len(grams), 8), np.int64), (byte[:, None] >> np.arange(7, -1, -1)) & 1
+    #: Counts of all grams, of which a task adds those of its bucket by :meth:`within`.
+    contexts: DataFrame | None = None
+    buckets: int = 1
+
+    LEVELS, BINS = len(ORDERS) + 1, 33
+    GATES = 8 * LEVELS
+
+    def within(self, grams: np.ndarray, times: np.ndarray) -> MixingModel:
+        """This model with the longer contexts of one bucket."""
+        return replace(self, counts=self.counts[:SHARED] + [_running(grams, times, k) for k in ORDERS[SHARED:]])
+
+    def _inputs(self, grams: np.ndarray, own: int = 0):
+        """For each gram and bit of its last byte: inputs, gate and the bit; ``own`` occurrences of the gram do not count."""
+        grams = grams.astype(np.uint64)
+        byte = (grams & np.uint64(255)).astype(np.int64)
+        inputs = np.full((len(grams), 8, len(ORDERS) + 1), 0.3)
+        seen, bits = np.zeros((len(grams), 8), np.int64), (byte[:, None] >> np.arange(7, -1, -1)) & 1
         for k, order in enumerate(ORDERS):
-            row = self.sums[k][_slots(grams, order).astype(np.int64)]
-            each = np.arange(len(grams))
+            keys, sums = self.counts[k]
+            context = grams & _tail(order) & ~np.uint64(255)
+            a, b = (sums[np.searchsorted(keys, context + np.uint64(edge))] for edge in (0, 256))
             for d in range(8):
-                low, half = byte >> (8 - d) << (8 - d), 128 >> d
-                a, m, b = (row[each, i].astype(np.float64) for i in (low, low + half, low + 2 * half))
-                inputs[:, d, k] = _stretch((b - m + 0.02) / (b - a + 0.04))
-                gates[:, d] = d * 6 + np.minimum(5, np.log2(1 + (b - a)) // 2)
-        return inputs.reshape(-1, len(ORDERS) + 1), gates.ravel(), bits.ravel()
-
-    def _refine_at(self, place, mixed):
-        return place * self.BINS + np.clip(np.round(mixed * 2) + self.BINS // 2, 0, self.BINS - 1).astype(np.int64)
-
-    def learn(self, grams: np.ndarray, step: int = 256, rate: float = 0.02) -> None:
-        """Adapt weights and map online, a few bytes of the training texts at a time."""
-        for a in range(0, len(grams), step):
-            x, gate, bit = self._inputs(grams[a : a + step])
-            mixed = (x * self.weights[gate]).sum(1)
-            np.add.at(self.weights, gate, rate * np.clip((bit - _squash(mixed))[:, None] * x, -2, 2) / 8)
-            at = self._refine_at(gate // 6, mixed)
-            np.add.at(self.refined, at, np.stack([bit, np.ones(len(bit))], 1))
+                middle = (byte >> (8 - d) << (8 - d)) + (128 >> d)
+                m, bit = sums[np.searchsorted(keys, context + middle.astype(np.uint64))], bits[:, d]
+                n = b - a - own
+                inputs[:, d, k] = _stretch((b - m - own * bit + 0.02) / (n + 0.04))
+                seen[:, d] += n > 0
+                a, b = np.where(bit, m, a), np.where(bit, b, m)
+        return inputs.reshape(-1, len(ORDERS) + 1), (seen + np.arange(8) * self.LEVELS).ravel(), bits.ravel()
+
+    def _refine_at(self, gate, mixed):
+        return gate // self.LEVELS * self.BINS + np.clip(np.round(mixed * 2) + self.BINS // 2, 0, self.BINS - 1).astype(np.int64)
+
+    def learned_weights(self, grams: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights adapted to these grams by Newton steps, times the trials of each gate, and the trials."""
+        weights, trials = self.weights.copy(), np.zeros(self.GATES)
+        curve = np.tile(np.eye(weights.shape[1]), (self.GATES, 1, 1))
+        order = np.random.default_rng(1).permutation(len(grams))
+        for c in range(0, len(grams), _STEP):
+            at = order[c : c + _STEP]
+            x, gate, bit = self._inputs(grams[at], 1)
+            n = np.repeat(times[at], 8).astype(np.float64)
+            p = _squash((x * weights[gate]).sum(1))
+            by_gate = np.argsort(gate, kind="stable")
+            for rows in np.split(by_gate, _runs(gate[by_gate])[1:]):
+                g, xs = gate[rows[0]], x[rows]
+                curve[g] += (xs * (n * np.maximum(p * (1 - p), 0.01))[rows, None]).T @ xs
+                weights[g] += np.linalg.solve(curve[g], xs.T @ (n * (bit - p))[rows])
+                trials[g] += n[rows].sum()
+        return weights * trials[:, None], trials
+
+    def refinements(self, grams: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hits and trials of the adaptive map over these grams."""
+        hits, trials = np.zeros(len(self.refined)), np.zeros(len(self.refined))
+        for c in range(0, len(grams), _STEP):
+            x, gate, bit = self._inputs(grams[c : c + _STEP], 1)
+            at, n = self._refine_at(gate, (x * self.weights[gate]).sum(1)), np.repeat(times[c : c + _STEP], 8)
+            hits += np.bincount(at, n * bit, len(hits))
+            trials += np.bincount(at, n, len(hits))
+        return hits, trials
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """Code length in bits of the last byte of each gram."""
         out = np.empty(len(grams))
-        for a in range(0, len(grams), 1 << 14):
-            x, gate, bit = self._inputs(grams[a : a + (1 << 14)])
+        for a in range(0, len(grams), _STEP):
+            x, gate, bit = self._inputs(grams[a : a + _STEP])
             mixed = (x * self.weights[gate]).sum(1)
-            hit, n = self.refined[self._refine_at(gate // 6, mixed)].T
+            hit, n = self.refined[self._refine_at(gate, mixed)].T
             p = np.clip(0.5 * _squash(mixed) + 0.5 * hit / n, 1e-6, 1 - 1e-6)
-            out[a : a + (1 << 14)] = -np.log2(np.where(bit == 1, p, 1 - p)).reshape(-1, 8).sum(1)
+            out[a : a + _STEP] = -np.log2(np.where(bit == 1, p, 1 - p)).reshape(-1, 8).sum(1)
         return out
 
+    def _gathered(self, method: str) -> tuple[np.ndarray, np.ndarray]:
+        """Sum what ``method`` returns for the grams of every bucket."""
+        shared = self.contexts.sparkSession.sparkContext.broadcast(replace(self, contexts=None))
+
+        def run(table: pa.Table) -> pa.Table:
+            grams, times = _joined(table["grams"], "u8"), _joined(table["times"], "i8")
+            found = getattr(shared.value.within(grams, times), method)(grams, times)
+            return pa.table([pa.array([x.tobytes()], pa.binary()) for x in found], ["a", "b"])
+
+        a, b = 0.0, 0.0
+        for r in self.contexts.groupBy("bucket").applyInArrow(run, "a binary, b binary").toLocalIterator():
+            a, b = a + np.frombuffer(r["a"]), b + np.frombuffer(r["b"])
+        return a, b
 
-def train_mixing(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 100) -> MixingModel:
-    """Count bytes after each context over all texts; learn the mixing on ``sample_docs`` of them.
 
-    The tables have a fixed size (three times 4 million counts), whatever the
-    number of texts. Without texts every byte is about equally likely.
+def train_mixing(docs: DataFrame, text_col: str = "text") -> MixingModel:
+    """Count bytes after each context over all texts, then learn weights and map from all of them.
+
+    Tasks learn from the grams of their bucket, each as often as it occurs and
+    without its own occurrence in the counts; their results are combined by
+    the number of trials. Without texts every byte is about equally likely.
     """
-    docs = docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text")).where("text is not null")
-    schema = "k int, chunk int, at binary, n binary"
-    counts = np.zeros((len(ORDERS), SLOTS * 256))
-    for r in docs.select("text").mapInArrow(_byte_counts, schema).groupBy("k", "chunk").applyInArrow(_add_counts, schema).toLocalIterator():
-        counts[r["k"], r["chunk"] + np.frombuffer(r["at"], "<u2").astype(np.int64)] = np.frombuffer(r["n"], "<u8")
-    sums = np.zeros((len(ORDERS), SLOTS, 257), np.float32)
-    np.cumsum(counts.reshape(len(ORDERS), SLOTS, 256), axis=2, out=sums[:, :, 1:])
-    del counts
+    buckets = shuffle_partitions(docs)
+    texts = docs.select(docs[text_col].cast("string").alias("text")).where("text is not null")
+    contexts = stored(texts.mapInArrow(_count_grams(buckets), _CONTEXTS).groupBy("bucket").applyInArrow(_add_grams, _CONTEXTS), "contexts")
+    near = contexts.mapInArrow(_shared_counts, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).toArrow()
+    grams, times = near["gram"].to_numpy().astype(np.uint64), near["times"].to_numpy().astype(np.int64)
+    none = np.zeros(0, np.uint64), np.zeros(1)
     start = np.tile(_squash((np.arange(MixingModel.BINS) - MixingModel.BINS // 2) / 2), 8)
-    model = MixingModel(sums, np.full((MixingModel.GATES, len(ORDERS) + 1), 0.4), np.stack([start * 20, np.full(len(start), 20.0)], 1))
-    chosen = [r[0] for r in docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).collect()]
-    for r in sorted(docs.where(F.col("doc_id").isin(chosen)).select("doc_id", "text").collect()) if chosen else []:
-        data = np.frombuffer(r["text"].encode(), np.uint8)
-        model.learn(_grams(data, np.array([0, len(data)])))
+    model = MixingModel(
+        [_running(grams, times, k) if k <= SHARED else none for k in ORDERS],
+        np.full((MixingModel.GATES, len(ORDERS) + 1), 0.3),
+        np.stack([start * 20, np.full(len(start), 20.0)], 1),
+        contexts,
+        buckets,
+    )
+    if len(grams):
+        weights, trials = model._gathered("learned_weights")
+        weights = weights.reshape(model.weights.shape)
+        model.weights = np.where(trials[:, None] > 0, weights / np.maximum(trials, 1)[:, None], model.weights)
+        model.refined = model.refined + np.stack(model._gathered("refinements"), 1)
     return model
 
 
-def mixing_scores(docs: DataFrame, model: MixingModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Total code length of every whole text: (doc_id, n_words, n_bytes, bits).
+_PARTS = "block long, bucket int, data binary, ids array<bigint>, sizes binary, words binary"
 
-    A null or empty text has 0 bits; repeated rows stay.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
+
+def _text_parts(buckets: int):
+    """Blocks of texts (bucket -1), and the distinct grams of each block by bucket."""
 
     def run(batches):
-        model = shared.value
-        # Equal grams have equal lengths, so each is computed once and kept by hash.
-        keys, known = np.zeros(1 << 20, np.uint32), np.zeros(1 << 20)
-        known[0] = model.bits(np.zeros(1, np.uint32))[0]
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for row, data, offsets in text_blocks(batch.column(1)):
-                grams = _grams(data, offsets)
-                at = grams * np.uint32(0x9E3779B1) >> np.uint32(12)
-                length = known[at]
-                missed = np.flatnonzero(keys[at] != grams)
-                if len(missed):
-                    new, which = np.unique(grams[missed], return_inverse=True)
-                    bits = model.bits(new)
-                    length[missed] = bits[which]
-                    slot = new * np.uint32(0x9E3779B1) >> np.uint32(12)
-                    keys[slot], known[slot] = new, bits
-                total = np.concatenate(([0], np.cumsum(length)))
+            for row, data, offsets in text_blocks(batch.column(1), _TEXTS_BYTES):
                 n = len(offsets) - 1
-                columns = [batch.column(0).slice(row, n), pa.array(np.diff(words(data, offsets)[2])), pa.array(np.diff(offsets)), pa.array(np.diff(total[offsets]))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_bytes", "bits"])
+                grams = np.sort(_grams(data, offsets))
+                grams = grams[_runs(grams)]
+                asked = [(b, grams[at].tobytes()) for b, at in _dealt(grams, buckets)]
+                rest = [None] * len(asked)
+                columns = [
+                    pa.array([block] * (len(asked) + 1), pa.int64()),
+                    pa.array([-1, *[b for b, _ in asked]], pa.int32()),
+                    pa.array([data.tobytes(), *[g for _, g in asked]], pa.binary()),
+                    pa.array([batch.column(0).slice(row, n).to_pylist(), *rest], pa.list_(pa.int64())),
+                    pa.array([np.diff(offsets).astype("i8").tobytes(), *rest], pa.binary()),
+                    pa.array([np.diff(words(data, offsets)[2]).astype("i8").tobytes(), *rest], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "data", "ids", "sizes", "words"])
+                block += 1
+
+    return run
 
-    return docs.mapInArrow(run, "doc_id long, n_words long, n_bytes long, bits double")
+
+def _sum_texts(buckets: int):
+    """Add up the code lengths of a block's grams by text."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = {r["bucket"]: r for r in table.to_pylist()}
+        texts = rows[-1]
+        sizes = np.frombuffer(texts["sizes"], "i8")
+        offsets = np.concatenate(([0], np.cumsum(sizes)))
+        grams = _grams(np.frombuffer(texts["data"], np.uint8), offsets)
+        order = np.argsort(grams)
+        first = _runs(grams[order])
+        bits = np.empty(len(first))
+        for b, at in _dealt(grams[order[first]], buckets):
+            bits[at] = np.frombuffer(rows[b]["data"], "f4")
+        length = np.empty(len(grams))
+        length[order] = np.repeat(bits, np.diff(np.append(first, len(grams))))
+        total = np.concatenate(([0], np.cumsum(length)))
+        return pa.table([pa.array(texts["ids"], pa.int64()), np.frombuffer(texts["words"], "i8"), sizes, np.diff(total[offsets])], ["doc_id", "n_words", "n_bytes", "bits"])
+
+    return run
+
+
+def mixing_scores(docs: DataFrame, model: MixingModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Total code length of every whole text: (doc_id, n_words, n_bytes, bits).
+
+    A null or empty text has 0 bits; repeated rows stay. The texts' contexts
+    meet the counts by bucket, and the code lengths return to blocks of texts.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, contexts=None))
+    docs = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
+    parts = stored(docs.mapInArrow(_text_parts(model.buckets), _PARTS), "text-parts")
+
+    def measure(table: pa.Table) -> pa.Table:
+        known = table.filter(pc.is_null(table["block"]))
+        asked = table.filter(pc.is_valid(table["block"]))
+        own = [np.frombuffer(x, "u8") for x in asked["data"].to_pylist()]
+        every = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]))
+        bits = shared.value.within(_joined(known["data"], "u8"), _joined(known["times"], "i8")).bits(every).astype("f4")
+        found = pa.array([bits[np.searchsorted(every, x)].tobytes() for x in own], pa.binary())
+        return pa.table([asked["block"], asked["bucket"], found], ["block", "bucket", "data"])
+
+    counts = model.contexts.select(F.lit(None).cast("long").alias("block"), "bucket", F.col("grams").alias("data"), "times")
+    asked = parts.where("bucket >= 0").select("block", "bucket", "data", F.lit(None).cast("binary").alias("times"))
+    lengths = asked.unionByName(counts).groupBy("bucket").applyInArrow(measure, "block long, bucket int, data binary")
+    both = parts.where("bucket < 0").unionByName(lengths, allowMissingColumns=True)
+    return both.groupBy("block").applyInArrow(_sum_texts(model.buckets), "doc_id long, n_words long, n_bytes long, bits double")

@@ -193,3 +193,13 @@ def test_mixing_predicts_known_text_better(docs):
     every = np.arange(256, dtype=np.uint32) | np.uint32(0x77312000)
     assert (2.0 ** -model.bits(every)).sum() == pytest.approx(1, abs=1e-3)
 
+
+def test_mixing_learns_from_every_text_and_long_contexts(spark):
+    # Made-up texts: only the byte four places back tells which one follows.
+    rng = np.random.default_rng(2)
+    text = lambda: "".join(str(rng.choice(["a...b", "c...d"])) for _ in range(60))
+    df = spark.createDataFrame([(i, text()) for i in range(150)], "doc_id long, text string")
+    model = scoring.train_mixing(df)
+    assert model.refined[:, 1].sum() - 20 * len(model.refined) == 8 * 150 * 300
+    found = scoring.mixing_scores(df, model).agg({"bits": "sum", "n_bytes": "sum"}).first()
+    assert found["sum(bits)"] / found["sum(n_bytes)"] < 0.3
