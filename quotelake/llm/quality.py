@@ -104,9 +104,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     references = (
         counts.where("not base_failed and lang is not null")
         .groupBy("lang")
-        .agg(F.count("*").alias("n"), means("characters", len(CHARACTER_CLASSES) + 1), means("common", len(COMMON_WORDS) + 1))
-        .orderBy(F.desc("n"), "lang")
-        .limit(50)
+        .agg(means("characters", len(CHARACTER_CLASSES) + 1), means("common", len(COMMON_WORDS) + 1))
         .agg(F.collect_list(F.struct("characters", "common")).alias("references"))
     )
     nearest = lambda column: F.array_min(F.transform("references", lambda r: jensen_shannon(F.col(column), r[column])))

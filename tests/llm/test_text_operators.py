@@ -142,6 +142,14 @@ def test_quality_counts(docs, rows, empty):
     assert quality.quality_verdicts(empty).count() == 0
 
 
+def test_every_language_has_a_reference(spark):
+    # Made-up languages: 51 in Latin letters with two texts each, and one of digits with a single text.
+    rows = [(i, " ".join(f"{WORDS[i][0]}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(200)), f"l{i // 2}") for i in range(102)]
+    rows.append((200, " ".join(str(1000 + k) for k in range(200)), "digits"))
+    found = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert found.where("doc_id = 200").first()["character_distance"] == 0
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Invented values; the first card number has a valid check digit, the second has not.
     text = "call +1 (974) 555-3436 or pay 4111 1111 1111 1111, not 1234567890123456; 10.0.0.1 on 2024-02-29, a.b@example.com"
