@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, jaccard, language, license, packing, pseudonyms, quality, scoring, suffixes, vectors
+from . import bpe, filter_audit, jaccard, language, license, packing, pseudonyms, quality, scoring, suffixes, vectors, whitening
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,3 +124,27 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.93 within their label."""
     return vectors.near_duplicate_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each quality filter removes per language, in every order of the filters."""
+    return filter_audit.audit(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components of all embeddings, one row per vector and component."""
+    vectors_in = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    model = whitening.fit(vectors_in.select("embedding"))
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    rows = whitening.whiten(vectors_in, model).select("vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(explained, F.col("position") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
