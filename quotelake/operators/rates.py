@@ -2,10 +2,12 @@
 
 A quote takes the rate whose time is nearest to its own, earlier or later,
 with no distance limit; on a tie the earlier rate wins. Ranking every
-(quote, rate) pair would grow as quotes x rates. Instead the distinct rate times are turned into the intervals of the time line where each
-is nearest (they tile it), each interval is spread over the fixed-width time
-buckets it touches, and quotes join it on their bucket with a range filter:
-every quote matches exactly one interval and nothing grows quadratically.
+(quote, rate) pair would grow as quotes x rates. Instead quotes are cut into
+fixed-width time buckets. For each bucket that holds quotes, the rates inside
+it and the nearest one on each side are turned into the intervals where each is
+nearest, and quotes join them on their bucket with a range filter: every quote
+matches exactly one interval, nothing grows quadratically, and a rate dated far
+away costs no more than any other.
 
 ``available_nearest`` adds the rule of a run-by-run collector: a quote of run
 r may only use rates loaded by runs up to r, with the value the latest of
@@ -14,6 +16,7 @@ those runs gave that rate time.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +24,8 @@ from quotelake.functions.time import micros
 from quotelake.session import checkpoint_dir
 from quotelake.operators.history import prior_best, run_bucket
 
-# Width of the join buckets (seconds). The exploded interval table has at most
-# (distinct rate times + span / width) rows.
+# Width of the join buckets (seconds).
 JOIN_BUCKET_SECONDS = 600
-# Width of the buckets used to find each rate time's neighbours.
-NEIGHBOUR_BUCKET_SECONDS = 86400
 
 
 def rate_events(rates: DataFrame, runs: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
@@ -58,32 +58,6 @@ def rate_times(events: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(times: DataFrame) -> DataFrame:
-    """Add _prev and _next: the neighbouring rate times in time order.
-
-    Lag/lead run per day bucket; a bucket's first and last rows take their
-    neighbours from a window over the per-bucket minima and maxima, which has
-    one row per day with rates.
-    """
-    width = NEIGHBOUR_BUCKET_SECONDS * 1_000_000
-    df = times.withColumn("_nb", F.floor(F.col("rate_us") / F.lit(width)).cast("long"))
-    w = Window.partitionBy("_nb").orderBy("rate_us")
-    df = df.withColumn("_prev", F.lag("rate_us").over(w)).withColumn("_next", F.lead("rate_us").over(w))
-    per = df.groupBy("_nb").agg(F.min("rate_us").alias("_bmin"), F.max("rate_us").alias("_bmax"))
-    days = Window.orderBy("_nb")
-    per = per.select(
-        "_nb",
-        F.max("_bmax").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("_pmax"),
-        F.min("_bmin").over(days.rowsBetween(1, Window.unboundedFollowing)).alias("_nmin"),
-    )
-    return (
-        df.join(per, "_nb")
-        .withColumn("_prev", F.coalesce("_prev", "_pmax"))
-        .withColumn("_next", F.coalesce("_next", "_nmin"))
-        .drop("_nb", "_pmax", "_nmin")
-    )
-
-
 def _stage(df: DataFrame) -> DataFrame:
     """Materialise an intermediate result that several branches read, in the
     cluster's checkpoint folder, so it is computed once and survives the loss
@@ -92,6 +66,29 @@ def _stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _nearest_intervals(buckets: DataFrame, times: DataFrame, width: int) -> DataFrame:
+    """For each time bucket in ``buckets`` (``_jb``): the rates that can be
+    nearest to a time inside it, and from when to when each is (_lo, _hi, rate_us)."""
+    own = F.floor(F.col("rate_us") / width).cast("long")
+    held = times.groupBy(own.alias("_jb")).agg(F.min("rate_us").alias("_first"), F.max("rate_us").alias("_last"))
+    # One row per bucket that holds quotes or rates, at most one for every ten minutes: small enough for one window.
+    marked = buckets.withColumn("_quoted", F.lit(True)).join(held, "_jb", "full_outer")
+    earlier = Window.orderBy("_jb").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(F.desc("_jb")).rowsBetween(Window.unboundedPreceding, -1)
+    sides = marked.withColumn("_before", F.max("_last").over(earlier)).withColumn("_after", F.min("_first").over(later)).filter("_quoted")
+    outside = sides.select("_jb", F.explode(F.array("_before", "_after")).alias("rate_us")).filter(F.col("rate_us").isNotNull())
+    inside = times.select(own.alias("_jb"), "rate_us").join(buckets, "_jb", "left_semi")
+    order = Window.partitionBy("_jb").orderBy("rate_us")
+    middle = lambda a, b: F.shiftright(F.col(a) + F.col(b), 1)
+    near = outside.unionByName(inside).withColumn("_prev", F.lag("rate_us").over(order)).withColumn("_next", F.lead("rate_us").over(order))
+    return near.select(
+        "_jb",
+        "rate_us",
+        F.coalesce(middle("_prev", "rate_us") + 1, F.lit(-(2**63))).alias("_lo"),
+        F.coalesce(middle("rate_us", "_next"), F.lit(2**63 - 1)).alias("_hi"),
+    )
+
+
 def nearest_time(listings: DataFrame, times: DataFrame, time_col: str, out_prefix: str = "_n") -> DataFrame:
     """Attach to each listing the rate time nearest to ``time_col`` (UTC
     ``timestamp_ntz``); a null time takes the newest rate. Listings get
@@ -99,31 +96,17 @@ def nearest_time(listings: DataFrame, times: DataFrame, time_col: str, out_prefi
     No rates: no rows.
     """
     times = _stage(times)
-    bounds = times.agg(F.min("rate_us").alias("lo"), F.max("rate_us").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        t_min = t_max = 0  # no rates: the inner join below yields no rows
-    else:
-        t_min, t_max = int(bounds["lo"]), int(bounds["hi"])
+    newest = times.agg(F.max("rate_us")).first()[0]
     width = JOIN_BUCKET_SECONDS * 1_000_000
-
-    iv = _neighbours(times)
-    iv = iv.withColumn(
-        "_lo", F.when(F.col("_prev").isNull(), F.lit(t_min)).otherwise(F.expr("(_prev + rate_us) div 2 + 1"))
-    ).withColumn("_hi", F.when(F.col("_next").isNull(), F.lit(t_max)).otherwise(F.expr("(rate_us + _next) div 2")))
-    iv = iv.withColumn(
-        "_jb",
-        F.explode(F.sequence(F.floor(F.col("_lo") / width).cast("long"), F.floor(F.col("_hi") / width).cast("long"))),
-    ).drop("_prev", "_next")
-    renamed = iv.select(
+    probe = listings.withColumn("_t_eff", F.coalesce(micros(time_col), F.lit(newest or 0)))
+    probe = probe.withColumn("_jb", F.floor(F.col("_t_eff") / width).cast("long"))
+    intervals = _nearest_intervals(probe.select("_jb").distinct(), times, width).join(times, "rate_us")
+    renamed = intervals.select(
         "_jb",
         "_lo",
         "_hi",
         *[F.col(c).alias(f"{out_prefix}_us" if c == "rate_us" else f"{out_prefix}_{c}") for c in times.columns],
     )
-
-    t = micros(time_col)
-    eff = F.when(t.isNull(), F.lit(t_max)).otherwise(F.least(F.greatest(t, F.lit(t_min)), F.lit(t_max)))
-    probe = listings.withColumn("_t_eff", eff).withColumn("_jb", F.floor(F.col("_t_eff") / width).cast("long"))
     joined = probe.join(renamed, "_jb", "inner").filter(F.col("_t_eff").between(F.col("_lo"), F.col("_hi")))
     return joined.drop("_jb", "_lo", "_hi", "_t_eff")
 
@@ -167,62 +150,93 @@ def available_nearest(
     ``listings`` need run_id, run_key, run_bucket, ``time_col`` and
     ``listing_keys``; ``events`` come from :func:`rate_events`. Adds
     ``exchange_rate`` and ``exchange_rate_date``; listings of a run with no
-    rate loaded yet are dropped.
+    rate loaded yet are dropped. The search runs on keys and times alone; the
+    listings themselves are joined once, with the rates found.
 
     Let N be the nearest rate time over the whole history and M(r) the newest
     rate time loaded by run r. If N was loaded by r it is the answer (it is
     nearest in a superset). Otherwise, when the quote time is null or not
     before M(r), every loaded rate is at or before the quote and M(r) is the
-    answer. What is left are quotes whose whole-history nearest rate is a
-    late-dated one loaded after r; only those search the loaded rates within
-    |M(r) - t| of their time, through the same bucket join.
+    answer. What is left are quotes whose whole-history nearest rate was only
+    loaded after r; these walk from N to the nearest loaded rate on each side.
     """
+    keys = list(listing_keys)
     events = _stage(events)
     times = _stage(rate_times(events))
-    listings = _stage(listings)
-    near = nearest_time(listings, times.select("rate_us", "first_key"), time_col, out_prefix="_n")
-
-    runs = listings.select("run_id", "run_key", "run_bucket").distinct()
-    newest = _stage(_running_max_time(events, runs))
-    near = _stage(near.join(newest, ["run_id", "run_key"], "inner").filter(F.col("_newest_us").isNotNull()))
+    quotes = _stage(listings.select(*dict.fromkeys([*keys, "run_id", "run_key", "run_bucket", time_col])))
+    near = nearest_time(quotes, times.select("rate_us", "first_key"), time_col)
 
+    runs = quotes.select("run_id", "run_key", "run_bucket").distinct()
+    near = near.join(_running_max_time(events, runs), ["run_id", "run_key"], "inner").filter(F.col("_newest_us").isNotNull())
     t = micros(time_col)
     loaded = F.col("_n_first_key") <= F.col("run_key")
-    near = near.withColumn(
-        "_pick",
-        F.when(loaded, F.col("_n_us")).when(t.isNull() | (t >= F.col("_newest_us")), F.col("_newest_us")),
-    )
-    settled = near.filter(F.col("_pick").isNotNull())
-    rare = near.filter(F.col("_pick").isNull())
+    pick = F.when(loaded, F.col("_n_us")).when(t.isNull() | (t >= F.col("_newest_us")), F.col("_newest_us"))
+    near = _stage(near.withColumn("_pick", pick))
 
-    width = JOIN_BUCKET_SECONDS * 1_000_000
-    reach = F.col("_newest_us") - t
-    rare = rare.withColumn("_t", t).withColumn(
-        "_jb", F.explode(F.sequence(F.floor((F.col("_t") - reach) / width).cast("long"), F.floor((F.col("_t") + reach) / width).cast("long")))
-    )
-    cand = times.select(
-        F.floor(F.col("rate_us") / width).cast("long").alias("_jb"), F.col("rate_us").alias("_c_us"), F.col("first_key").alias("_c_key")
-    )
-    found = (
-        rare.join(cand, "_jb", "inner")
-        .filter((F.col("_c_key") <= F.col("run_key")) & (F.abs(F.col("_c_us") - F.col("_t")) <= F.col("_newest_us") - F.col("_t")))
-        .groupBy(*listing_keys)
-        .agg(F.min(F.struct(F.abs(F.col("_c_us") - F.col("_t")).alias("g"), F.col("_c_us").alias("u"))).getField("u").alias("_found"))
-    )
-    fixed = rare.drop("_jb", "_t").dropDuplicates(list(listing_keys)).join(found, list(listing_keys), "left").withColumn(
-        "_pick", F.coalesce("_found", "_newest_us")
-    ).drop("_found")
-    picked = _stage(settled.unionByName(fixed))
-
-    pairs = picked.select("run_id", "run_key", "run_bucket", F.col("_pick").alias("rate_us")).distinct()
-    valued = latest_as_of(events, pairs, ["rate_us"], "exchange_rate", "exchange_rate").select(
-        F.col("rate_us").alias("_pick"), "run_key", "exchange_rate"
-    )
-    out = picked.join(valued, ["_pick", "run_key"], "inner").withColumn(
-        "exchange_rate_date", F.timestamp_micros("_pick").cast("timestamp_ntz")
+    rare = near.filter(F.col("_pick").isNull())
+    if not rare.isEmpty():
+        sides = _loaded_sides(rare.select("run_key", "_n_us").distinct(), times)
+        # Ties go to the earlier rate; a side without a loaded rate is null.
+        gap = lambda c: F.coalesce(F.abs(F.col(c) - t), F.lit(2**63 - 1))
+        closer = F.when(gap("_older") <= gap("_newer"), F.col("_older")).otherwise(F.col("_newer"))
+        found = rare.join(sides, ["run_key", "_n_us"]).withColumn("_pick", closer).drop("_older", "_newer")
+        near = near.filter(F.col("_pick").isNotNull()).unionByName(found)
+
+    picked = _stage(near.select(*dict.fromkeys([*keys, "run_key", "run_bucket"]), F.col("_pick").alias("rate_us")))
+    valued = latest_as_of(events, picked.select("run_key", "run_bucket", "rate_us").distinct(), ["rate_us"], "exchange_rate", "exchange_rate")
+    rates = picked.join(valued, ["rate_us", "run_key"], "inner").select(
+        *keys, "exchange_rate", F.timestamp_micros("rate_us").cast("timestamp_ntz").alias("exchange_rate_date")
     )
-    drop = [c for c in out.columns if c.startswith("_n_") or c in ("_pick", "_newest_us")]
-    return out.drop(*drop)
+    return listings.join(rates, keys, "inner")
+
+
+def _loaded_sides(pairs: DataFrame, times: DataFrame) -> DataFrame:
+    """For each run and rate time not loaded by it (run_key, _n_us): the nearest
+    time before and after that was (_older, _newer; null if there is none).
+
+    Each time knows the nearest one on either side that was loaded earlier than
+    itself. All times passed over were loaded later still, so following these
+    links from time to time skips nothing and takes few steps.
+    """
+    links = _stage(_earlier_loaded(times))
+    out = pairs
+    for side in ("_older", "_newer"):
+        walk = pairs.withColumn("at", F.col("_n_us"))
+        ended = None
+        while not walk.isEmpty():
+            step = links.select(F.col("rate_us").alias("at"), F.col(side).alias("to"))
+            first = times.select(F.col("rate_us").alias("to"), "first_key")
+            walk = _stage(walk.join(step, "at").drop("at").join(first, "to", "left"))
+            stop = F.col("to").isNull() | (F.col("first_key") <= F.col("run_key"))
+            done = walk.filter(stop).select("run_key", "_n_us", F.col("to").alias(side))
+            ended = done if ended is None else ended.unionByName(done)
+            walk = walk.filter(~stop).select("run_key", "_n_us", F.col("to").alias("at"))
+        out = out.join(ended, ["run_key", "_n_us"])
+    return out
+
+
+def _earlier_loaded(times: DataFrame) -> DataFrame:
+    """rate_us with _older and _newer: the nearest times before and after it that were loaded by an earlier run.
+
+    One task scans the distinct rate times in order. There is one for each
+    update of the source, 16 bytes each: at one a minute, 8 MB a year.
+    """
+
+    def run(batches):
+        # Times still without a later neighbour that was loaded before them; loading order rises along the stack.
+        waiting = []
+        for batch in batches:
+            done = []
+            for time, *loaded in batch.itertuples(index=False):
+                while waiting and waiting[-1][1] > loaded:
+                    earlier, _, older = waiting.pop()
+                    done.append((earlier, older, time))
+                waiting.append((time, loaded, waiting[-1][0] if waiting else None))
+            yield pd.DataFrame(done, columns=["rate_us", "_older", "_newer"], dtype="Int64")
+        yield pd.DataFrame([(time, older, None) for time, _, older in waiting], columns=["rate_us", "_older", "_newer"], dtype="Int64")
+
+    ordered = times.select("rate_us", micros("first_key.logical_date").alias("loaded"), "first_key.run_id").repartition(1).sortWithinPartitions("rate_us")
+    return ordered.mapInPandas(run, "rate_us long, _older long, _newer long")
 
 
 def _running_max_time(events: DataFrame, runs: DataFrame) -> DataFrame:
