@@ -137,10 +137,10 @@ def percent_change(delta, base) -> Column:
     scale to fit, which would cut this quotient short of 18 places for small
     baselines. It is done instead as exact long division on whole numbers
     (both operands scaled by 10^18): the integer part, three blocks of six
-    decimals from exact remainders, then half-up on the last remainder. Each
-    step refers to the one before, so the expression stays small wherever the
-    optimizer inlines it. Operands from 10^14 on leave no room for this; their
-    percentage is Spark's own quotient, with fewer decimals.
+    decimals from exact remainders, then half-up on the last remainder. The
+    blocks come from a fold over their numbers, so each remainder is computed
+    once and the generated code stays small. Operands from 10^14 on leave no
+    room for this; their percentage is Spark's own quotient, with fewer decimals.
     """
     whole = DecimalType(38, 0)
     e18, e6 = _dec(10**18, 19), _dec(10**6, 7)
@@ -153,13 +153,19 @@ def percent_change(delta, base) -> Column:
     r = (n % m).cast(whole)
     # (n - n % m) / m is a whole number, so the 6-place decimal quotient is exact.
     quotient = F.try_divide((n - r).cast(whole), m).try_cast(DecimalType(32, 0))
-    decimals = _dec(0, 1)
-    for _ in range(3):
-        step = (r * e6).cast(whole)
-        r = (step % m).cast(whole)
-        block = F.try_divide((step - r).cast(whole), m).cast(DecimalType(7, 0))
-        decimals = (decimals * e6 + block).cast(DecimalType(19, 0))
-    decimals = (decimals + F.when(r * _dec(2, 1) >= m, _dec(1, 1)).otherwise(_dec(0, 1))).cast(DecimalType(19, 0))
+
+    def next_block(state, _):
+        step = (state["rest"] * e6).cast(whole)
+        rest = (step % m).cast(whole)
+        block = F.try_divide((step - rest).cast(whole), m).cast(DecimalType(7, 0))
+        return F.struct(rest.alias("rest"), (state["decimals"] * e6 + block).cast(DecimalType(19, 0)).alias("decimals"))
+
+    def rounded(state):
+        up = F.when(state["rest"] * _dec(2, 1) >= m, _dec(1, 1)).otherwise(_dec(0, 1))
+        return (state["decimals"] + up).cast(DecimalType(19, 0))
+
+    start = F.struct(r.alias("rest"), _dec(0, 1).cast(DecimalType(19, 0)).alias("decimals"))
+    decimals = F.aggregate(F.array(*map(F.lit, range(3))), start, next_block, rounded)
     places = (decimals * F.lit("0.000000000000000001").cast(DecimalType(18, 18))).cast(DecimalType(19, 18))
     fits = (quotient.try_cast(DecimalType(19, 0)).cast(DecimalType(37, 18)) + places).cast(DecimalType(38, 18))
     units = F.try_add(F.call_function("try_multiply", quotient, e18).try_cast(whole), decimals.cast(whole))

@@ -49,10 +49,11 @@ def fx_batches(fx: DataFrame, source_currency: str = DEFAULT_PAIR[0]) -> DataFra
     """Validate each run's FX batch (its final attempt).
 
     A batch is accepted when the status is 200 and the body is exactly one JSON
-    object whose ``moneda`` equals ``source_currency`` (case matters). The
-    first failing check is the reason: ``http_status`` (not 200 or no body),
-    ``not_json``, ``row_count`` (not exactly one object: ``{}`` has none, an
-    array of two has two) or ``currency``. A null sell price does not reject.
+    object, bare or as the only element of an array, whose ``moneda`` equals
+    ``source_currency`` (case matters). The first failing check is the reason:
+    ``http_status`` (not 200 or no body), ``not_json``, ``row_count`` (not
+    exactly one object and nothing else: ``{}`` has none, an array of two has
+    two) or ``currency``. A null sell price does not reject.
 
     Columns: run_id, requested_at (UTC), http_status, accepted, reason,
     n_objects, moneda, venta_text, exchange_rate (sell price half-up to two
@@ -60,24 +61,17 @@ def fx_batches(fx: DataFrame, source_currency: str = DEFAULT_PAIR[0]) -> DataFra
     offset, as UTC; null if absent or unparsable).
     """
     final = parse_body(final_attempts(fx))
-    n_objects = F.expr(
-        "CASE WHEN _kind = 'object' THEN IF(schema_of_variant(_body) = 'OBJECT<>', 0, 1) "
-        "WHEN _kind = 'array' THEN size(filter(variant_get(_body, '$', 'array<variant>'), "
-        "x -> schema_of_variant(x) LIKE 'OBJECT%')) ELSE 0 END"
-    ).cast("int")
-    final = final.withColumn("n_objects", n_objects).withColumn(
-        "_obj",
-        F.expr(
-            "CASE WHEN _kind = 'object' THEN _body "
-            "WHEN _kind = 'array' AND n_objects = 1 THEN "
-            "filter(variant_get(_body, '$', 'array<variant>'), x -> schema_of_variant(x) LIKE 'OBJECT%')[0] END"
-        ),
-    )
+    elements = F.expr("CASE WHEN _kind = 'object' THEN array(_body) WHEN _kind = 'array' THEN variant_get(_body, '$', 'array<variant>') END")
+    objects = F.expr("filter(_elements, x -> schema_of_variant(x) LIKE 'OBJECT%' AND schema_of_variant(x) <> 'OBJECT<>')")
+    final = final.withColumn("_elements", elements).withColumn("_objects", objects)
+    final = final.withColumn("n_objects", F.coalesce(F.size("_objects"), F.lit(0)).cast("int"))
+    single = (F.col("n_objects") == 1) & (F.size("_elements") == 1)
+    final = final.withColumn("_obj", F.when(single, F.get("_objects", F.lit(0))))
     moneda = _text("_obj", "moneda")
     reason = (
         F.when((F.col("http_status") != 200) | F.col("body").isNull(), F.lit("http_status"))
         .when(F.col("_body").isNull(), F.lit("not_json"))
-        .when(F.col("n_objects") != 1, F.lit("row_count"))
+        .when(~single, F.lit("row_count"))
         .when(~F.coalesce(moneda == F.lit(source_currency), F.lit(False)), F.lit("currency"))
     )
     venta_text = _text("_obj", "venta")

@@ -11,12 +11,16 @@ N's runs one at a time in run order:
   (``operators.rates.available_nearest``); a run with no rate yet writes no
   facts, but its tiers are still written;
 * a listing's baseline is the newest stored fact of the asset in earlier runs
-  (``operators.summary.with_baseline``), never a fact of its own run;
+  (``operators.summary.with_baseline``), never a fact of its own run; it comes
+  from a table of newest quotes, not from all facts (``plans.latest_quotes``);
 * an asset enters the asset dimension with its identity from its earliest
   staged run, and is never updated.
 
 Reruns replace the affected runs' partitions, so processing a run twice, or
 restarting a stopped backfill, leaves every table as a single pass would.
+
+:func:`process_arrivals` does the same for runs that may come late: it also
+corrects what later runs, processed before, took from the tables without them.
 """
 
 from __future__ import annotations
@@ -33,7 +37,8 @@ from quotelake.operators.history import DEFAULT_BUCKET_SECONDS, run_bucket
 from quotelake.operators.listings import normalize_stage, one_row_per_asset
 from quotelake.operators.rates import available_nearest, rate_events
 from quotelake.operators.summary import price_change_of, tier_summary_of
-from quotelake.plans.warehouse import Warehouse
+from quotelake.plans.latest_quotes import LatestQuotes, key_literal, key_range
+from quotelake.plans.warehouse import PARTITION, Warehouse
 from quotelake.session import configure
 from quotelake.sources.tables import read_landed, run_order
 
@@ -178,7 +183,7 @@ def process_runs(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DEFAUL
     # 2. Staging.
     accepted = batches.filter("accepted").select("run_id")
     snaps = landed.snapshots.join(sel_ids, "run_id", "left_semi")
-    wh.write_runs("stg_quotes", staging_rows(snaps, accepted))
+    wh.write_runs("stg_quotes", staging_rows(snaps, accepted), sel_ids)
 
     staged = wh.read("stg_quotes").join(sel_ids, "run_id", "left_semi")
     new_listings = _materialize(deduped_staging(staged, runs))
@@ -190,11 +195,16 @@ def process_runs(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DEFAUL
     step("assets")
 
     # 4. Quote facts: rates loaded so far, baselines from other runs' facts.
-    events = rate_events(wh.read("fact_rate"), runs)
-    old = wh.read("fact_quote").join(sel_ids, "run_id", "left_anti")
-    old = _with_order(old, runs)
-    facts = _materialize(fact_rows(new_listings, events, old, pair))
-    wh.write_runs("fact_quote", facts, sel_ids)
+    span = key_range(runs.join(sel_ids, "run_id", "left_semi"))
+    if span:
+        events = rate_events(wh.read("fact_rate"), runs)
+        latest = LatestQuotes(wh, runs)
+        latest.forget_from(span[0])
+        old, free_copy = latest.earlier(*span, sel_ids)
+        old = _materialize(old)
+        facts = _materialize(fact_rows(new_listings, events, old, pair))
+        wh.write_runs("fact_quote", facts, sel_ids)
+        latest.keep(free_copy, old.unionByName(_with_order(facts, runs).select(old.columns)), span[1])
     step("facts")
 
     # 5. Tier facts, written even for runs that wrote no quote facts.
@@ -218,3 +228,69 @@ def process_runs(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DEFAUL
         .filter(F.col("reason").isNotNull())
     )
     return report
+
+
+def process_arrivals(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DEFAULT_PAIR) -> DataFrame:
+    """Process the runs listed in ``selected``, some of which may come after later runs were processed.
+
+    Afterwards all tables are as if every run had been processed in order. The
+    report is that of :func:`process_runs`.
+    """
+    runs = landed.runs()
+    wh.create_tables()
+    sel_ids = _materialize(selected.select("run_id").distinct())
+    span = key_range(runs.join(sel_ids, "run_id", "left_semi"))
+    later = runs.filter(F.col("run_key") > key_literal(span[0])).join(sel_ids, "run_id", "left_anti") if span else runs.limit(0)
+    # Tiers are written for every staged run: those of them without facts had no rate yet, and may have one now.
+    waiting = wh.read("fact_tier").join(later, "run_id", "left_semi").select("run_id").distinct()
+    waiting = _materialize(waiting.join(wh.read("fact_quote").select("run_id").distinct(), "run_id", "left_anti"))
+    report = process_runs(wh, landed, sel_ids.unionByName(waiting), pair)
+    if span:
+        correct_later_facts(wh, runs, span[0], sel_ids.unionByName(waiting), pair)
+        correct_assets(wh, landed, sel_ids)
+    return report.join(sel_ids, "run_id", "left_semi")
+
+
+def correct_later_facts(wh: Warehouse, runs: DataFrame, first: tuple, done: DataFrame, pair=DEFAULT_PAIR) -> None:
+    """Bring stored facts of runs after ``first`` in line with what is stored now.
+
+    Their price change and rate are found again, from the facts' own prices and
+    times. Only runs in which something differs are written. Runs in ``done``
+    are up to date and left alone.
+    """
+    stored = wh._stored("fact_quote").filter(F.col(PARTITION) >= F.lit(first[0].date())).drop("run_date", "run_part")
+    later = _with_order(stored.join(done, "run_id", "left_anti"), runs).filter(F.col("run_key") > key_literal(first))
+    later = _materialize(later)
+    span = key_range(later)
+    if span is None:
+        return
+    latest = LatestQuotes(wh, runs)
+    old, _ = latest.earlier(first, span[1], later.select("run_id").distinct())
+    fresh = _materialize(fact_rows(later, rate_events(wh.read("fact_rate"), runs), old, pair))
+
+    derived = ["price_change_since_last_update", "price_change_percentage_since_last_update", "current_price_other_currency"]
+    values = lambda df, name: df.select("run_id", "id", F.struct(*derived).alias(name))
+    both = values(later, "was").join(values(fresh, "is"), ["run_id", "id"], "left")
+    wrong = _materialize(both.filter(~F.col("was").eqNullSafe(F.col("is"))).select("run_id", F.col("is").isNull().alias("gone")))
+    if wrong.isEmpty():
+        return
+    if not wrong.filter("gone").isEmpty():
+        latest.forget_from(first)
+    changed = wrong.select("run_id").distinct()
+    wh.write_runs("fact_quote", fresh.join(changed, "run_id", "left_semi"), changed)
+
+
+def correct_assets(wh: Warehouse, landed: Landed, arrived: DataFrame) -> None:
+    """Give the assets listed in the ``arrived`` runs their identity from their earliest staged run."""
+    runs = landed.runs()
+    staged = landed.snapshots.join(wh.read("fact_rate").select("run_id"), "run_id", "left_semi")
+    touched = _materialize(landed.snapshots.join(arrived, "run_id", "left_semi").select("id").distinct())
+    # The earliest runs are found on two columns; only their listings are read in full.
+    first = staged.select("id", "run_id").join(touched, "id", "left_semi").join(runs, "run_id").groupBy("id").agg(F.min("run_key").alias("k"))
+    listings = staged.join(first.select("id", F.col("k.run_id").alias("run_id")), ["id", "run_id"], "left_semi")
+    right = asset_rows(deduped_staging(staging_rows(listings, runs), runs))
+    known = wh.read("dim_asset")
+    wrong = known.join(touched, "id", "left_semi")
+    if right.exceptAll(wrong).isEmpty() and wrong.exceptAll(right).isEmpty():
+        return
+    wh.overwrite("dim_asset", _materialize(known.join(touched, "id", "left_anti").unionByName(right)))

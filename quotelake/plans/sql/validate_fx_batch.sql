@@ -9,8 +9,9 @@ WITH f AS (
 ), n AS (
   SELECT *,
          CASE WHEN kind = 'OBJECT' THEN CASE WHEN json_keys(CASE WHEN kind = 'OBJECT' THEN body END) = [] THEN 0 ELSE 1 END
-              WHEN kind = 'ARRAY' THEN (SELECT count(*) FROM unnest(CAST(CASE WHEN kind = 'ARRAY' THEN body END AS JSON[])) t(x) WHERE json_type(x) = 'OBJECT')
-              ELSE 0 END AS n_objects
+              WHEN kind = 'ARRAY' THEN (SELECT count(*) FROM unnest(CAST(CASE WHEN kind = 'ARRAY' THEN body END AS JSON[])) t(x) WHERE json_type(x) = 'OBJECT' AND CAST(x AS VARCHAR) <> '{}')
+              ELSE 0 END AS n_objects,
+         CASE WHEN kind = 'ARRAY' THEN json_array_length(CASE WHEN kind = 'ARRAY' THEN body END) ELSE 1 END AS n_elements
   FROM j
 ), o AS (
   SELECT *,
@@ -24,7 +25,7 @@ FROM (
   SELECT *,
          CASE WHEN http_status <> 200 OR body IS NULL THEN 'http_status'
               WHEN kind IS NULL THEN 'not_json'
-              WHEN n_objects <> 1 THEN 'row_count'
+              WHEN n_objects <> 1 OR n_elements <> 1 THEN 'row_count'
               WHEN moneda IS DISTINCT FROM 'USD' THEN 'currency' END AS reason
   FROM o
 )

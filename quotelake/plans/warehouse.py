@@ -9,8 +9,8 @@ just their (day, part) partitions, keeping the other runs there, with a
 dynamic partition overwrite. Rerunning a run therefore never doubles it, and
 the share of a day it rewrites is one part. Raise ``parts`` for large days.
 
-The two dimensions are unpartitioned and only ever appended to, through an
-anti join. A warehouse removes files only where it wrote them itself:
+The two dimensions are unpartitioned. New rows are appended through an anti
+join; only an asset whose earliest run arrives late changes its row. A warehouse removes files only where it wrote them itself:
 purging runs or dropping a table is refused for anything this object did not
 create.
 """
@@ -176,6 +176,11 @@ class Warehouse:
         df.select(*schema.fieldNames()).write.mode("append").parquet(self.path(name))
         self._made.add(self.path(name))
 
+    def overwrite(self, name: str, df: DataFrame) -> None:
+        """Replace the rows of an unpartitioned table by ``df``, which must not read it any more."""
+        schema, _ = schemas.WAREHOUSE[name]
+        df.select(*schema.fieldNames()).write.mode("overwrite").parquet(self.path(name))
+
     def purge_runs(self, name: str, run_ids: DataFrame) -> None:
         """Delete the rows of the runs in ``run_ids`` (a DataFrame with ``run_id``);
         other runs' rows are untouched. Purging an absent run, or twice, changes nothing."""

@@ -20,6 +20,11 @@ ROWS = [
     ("two", 0, 200, "[" + GOOD % ("1", "2025-01-02T09:55:00.000Z") + ", " + GOOD % ("2", "2025-01-02T09:55:00.000Z") + "]"),
     ("comma", 0, 200, GOOD % ('"1172,90"', "2025-01-02T09:55:00.000Z")),
     ("null_venta", 0, 200, GOOD % ("null", "2025-01-02T09:55:00.000Z")),
+    ("listed", 0, 200, "[" + GOOD % ("1147.73", "2025-01-02T09:55:00.000Z") + "]"),
+    ("and_number", 0, 200, "[" + GOOD % ("1", "2025-01-02T09:55:00.000Z") + ", 5]"),
+    ("and_empty", 0, 200, "[{}, " + GOOD % ("1", "2025-01-02T09:55:00.000Z") + "]"),
+    ("listed_empty", 0, 200, "[{}]"),
+    ("number", 0, 200, "5"),
     ("cut", 0, 200, '{"moneda": "USD", "casa": "bo'),
 ]
 
@@ -42,6 +47,11 @@ def test_verdicts(spark):
         "two": (False, "row_count", 2, None, None),
         "comma": (True, None, 1, None, "2025-01-02 09:55:00"),
         "null_venta": (True, None, 1, None, "2025-01-02 09:55:00"),
+        "listed": (True, None, 1, Decimal("1147.73"), "2025-01-02 09:55:00"),
+        "and_number": (False, "row_count", 1, None, None),
+        "and_empty": (False, "row_count", 1, None, None),
+        "listed_empty": (False, "row_count", 0, None, None),
+        "number": (False, "row_count", 0, None, None),
         "cut": (False, "not_json", 0, None, None),
     }
 
@@ -52,7 +62,7 @@ def test_landed_rows(spark):
     per_run = {}
     for r in rows:
         per_run.setdefault(r.run_id, []).append(r)
-    assert set(per_run) == {"ok", "retried", "lower", "two", "comma", "null_venta"}
+    assert set(per_run) == {"ok", "retried", "lower", "two", "comma", "null_venta", "listed", "and_number", "and_empty"}
     assert len(per_run["two"]) == 2
     assert per_run["comma"][0].venta is None and per_run["comma"][0].compra == 1142.02
     assert per_run["lower"][0].moneda == "usd"
