@@ -6,7 +6,9 @@ folder (``quotelake.session.new_job_dir``) and returns what it reads back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake import schemas
@@ -19,6 +21,7 @@ from quotelake.plans.collector import (
     currency_rows,
     deduped_staging,
     fact_rows,
+    process_arrivals,
     process_runs,
     rate_rows,
     staging_rows,
@@ -199,23 +202,20 @@ class _Stop(Exception):
 
 def backfill_in_chunks(wh: Warehouse, landed: Landed, after_step=None, chunk: str = "week") -> None:
     """Backfill one chunk of runs at a time (runs whose logical date falls in
-    the same ``chunk``, a ``date_trunc`` unit), recording each finished chunk
-    in ``_progress``; a restart skips finished chunks and redoes the rest,
-    which replaces any partially written run."""
+    the same ``chunk``, a ``date_trunc`` unit), recording the runs of each
+    finished chunk in ``_progress``. A restart processes only runs that are not
+    recorded there, which replaces any partially written run."""
     spark = wh.spark
-    runs = landed.runs().withColumn("day", F.to_date(F.date_trunc(chunk, "logical_date")))
     progress_path = wh.root + "/_progress"
-    done = set()
     p, fs = wh._fs_path(progress_path)
+    runs = landed.runs().withColumn("chunk", F.to_date(F.date_trunc(chunk, "logical_date")))
     if fs.exists(p):
-        done = {r["day"] for r in spark.read.schema("day date").parquet(progress_path).collect()}
-    days = [r["day"] for r in runs.select("day").distinct().orderBy("day").collect()]
-    for day in days:
-        if day in done:
-            continue
-        sel = runs.filter(F.col("day") == F.lit(day)).select("run_id")
+        runs = runs.join(spark.read.schema("run_id string").parquet(progress_path), "run_id", "left_anti")
+    runs = runs.select("run_id", "chunk").checkpoint(eager=True)
+    for (start,) in runs.select("chunk").distinct().orderBy("chunk").collect():
+        sel = runs.filter(F.col("chunk") == F.lit(start)).select("run_id")
         process_runs(wh, landed, sel, after_step=after_step).write.mode("append").parquet(wh.root + "/_skipped_runs")
-        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress_path)
+        sel.write.mode("append").parquet(progress_path)
 
 
 def resume_backfill_after_stop(spark: SparkSession, data_dir: str, stop_day: int | None = None, stop_step: str = "facts") -> DataFrame:
@@ -294,3 +294,34 @@ def run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("facts", F.lit(0)).cast("long").alias("facts"),
         F.coalesce("tiers", F.lit(0)).cast("long").alias("tiers"),
     )
+
+
+def recover_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the runs whose FX batch changed with a later try, and correct the facts that depend on them.
+
+    The warehouse first holds what each run's first FX response gives. Returns
+    every quote fact that the later tries changed: ``action`` is ``added``,
+    ``removed`` or ``corrected``, with the values it has now.
+    """
+    landed = Landed.read(spark, data_dir)
+    tries = Window.partitionBy("run_id").orderBy("requested_at")
+    first_try = landed.fx.withColumn("try", F.row_number().over(tries)).filter("try = 1").drop("try")
+    wh = _warehouse(spark, "recover", landed)
+    process_runs(wh, replace(landed, fx=first_try), _all_runs(landed))
+    before = wh.read("fact_quote").checkpoint(eager=True)
+
+    outcome = lambda fx, name: fx_batches(fx).select("run_id", F.struct("accepted", "exchange_rate", "exchange_rate_date").alias(name))
+    retried = landed.fx.groupBy("run_id").count().filter("count > 1").select("run_id")
+    again = landed.fx.join(retried, "run_id", "left_semi")
+    changed = outcome(first_try.join(retried, "run_id", "left_semi"), "was").join(outcome(again, "is"), "run_id")
+    process_arrivals(wh, landed, changed.filter(~F.col("was").eqNullSafe(F.col("is"))).select("run_id"))
+    return changed_facts(before, wh.read("fact_quote"))
+
+
+def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Quote facts that differ in any column between two states of the fact table, with their present values."""
+    facts = lambda df, name: df.select("run_id", "id", F.struct(*[c for c in df.columns if c not in ("run_id", "id")]).alias(name))
+    both = facts(before, "was").join(facts(after, "is"), ["run_id", "id"], "full_outer")
+    action = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "removed").otherwise("corrected")
+    values = ["price_change_since_last_update", "price_change_percentage_since_last_update", "current_price_other_currency"]
+    return both.filter(~F.col("was").eqNullSafe(F.col("is"))).select("run_id", "id", action.alias("action"), *[F.col(f"is.{c}") for c in values])

@@ -22,12 +22,13 @@ from quotelake.operators.history import prior_best, run_bucket
 from quotelake.operators.listings import QUOTE_TIME, normalize_stage, one_row_per_asset, with_quote_time
 from quotelake.operators.rates import rate_events
 from quotelake.operators.summary import tier_summary_of
-from quotelake.plans.collector import Landed, process_runs, rate_rows
+from quotelake.plans.collector import Landed, process_arrivals, rate_rows
 from quotelake.plans.run_reports import health_of
 from quotelake.plans.warehouse import Warehouse, replace_runs
 from quotelake.session import configure, new_job_dir
 from quotelake.sources.tables import read_landed, run_order
 from quotelake.streaming.landing import drain, land_in_phases, read_landing
+from quotelake.streaming.readiness import ready_runs
 
 
 def _overwrite_days(df: DataFrame, path: str) -> None:
@@ -278,38 +279,40 @@ def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", "runs", "with_quotes", "with_fx", "processed", "failed_pages", "fx_retries")
 
 
-def stream_collector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collector as a stream: each micro-batch of landed listings is
-    processed with its runs' FX batches, after the runs processed before.
+def collect_arrivals(wh: Warehouse, quotes_path: str, fx_path: str, run_log: DataFrame, checkpoint: str) -> None:
+    """Process everything that has landed in the two folders since the last call with this ``checkpoint``.
 
-    A run that lands later than runs already processed causes those later runs
-    to be processed again with it, so late arrivals cannot leave a wrong
-    baseline behind.
+    Both folders are read as streams. A run is processed as soon as its
+    listings and its FX response have landed, in whatever order runs arrive; a
+    batch that is repeated after a failure replaces what it wrote before.
     """
-    configure(spark)
-    landed = Landed.read(spark, data_dir)
-    root = new_job_dir(spark, "stream-collector")
-    landing, ckpt, done_path = root + "/landing/quotes", root + "/checkpoint", root + "/_processed"
-    phase = _phased(spark, data_dir, "quote_snapshots", landing)
-    wh = Warehouse(spark, root + "/warehouse", landed.runs()).create_tables()
-    runs = landed.runs()
+    spark = wh.spark
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("run_id").distinct().join(runs, "run_id")
-        first = arrived.agg(F.min("run_key").alias("k")).first()["k"]
-        sel = arrived.select("run_id")
-        if first is not None and _has(spark, done_path):
-            bound = F.struct(F.lit(first["logical_date"].isoformat()).cast("timestamp_ntz"), F.lit(first["run_id"]))
-            done = spark.read.schema("run_id string").parquet(done_path).join(runs, "run_id")
-            later = done.filter(F.col("run_key") > bound).select("run_id")
-            sel = sel.unionByName(later).distinct()
-        sel = sel.checkpoint(eager=True)
-        snaps = spark.read.schema(schemas.QUOTE_SNAPSHOTS).parquet(landing)
-        process_runs(wh, Landed(snaps, landed.fx, landed.run_log), sel)
-        sel.write.mode("append").parquet(done_path)
+        # Stored first: reading the batch twice would run its state function twice.
+        ready = batch.select("run_id").distinct().checkpoint(eager=True)
+        if ready.isEmpty():
+            return
+        quotes = spark.read.schema(schemas.QUOTE_SNAPSHOTS).parquet(quotes_path)
+        fx = spark.read.schema(schemas.FX_RESPONSES).parquet(fx_path)
+        process_arrivals(wh, Landed(quotes, fx, run_log), ready)
+
+    streams = ready_runs(read_landing(spark, quotes_path, schemas.QUOTE_SNAPSHOTS), read_landing(spark, fx_path, schemas.FX_RESPONSES))
+    drain(lambda: streams.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
+
+def stream_collector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector as a stream over both feeds: each run is processed once its
+    listings and its FX response have landed. Returns the quote facts after
+    two phases of arrivals with a restart in between."""
+    configure(spark)
+    root = new_job_dir(spark, "stream-collector")
+    paths = {name: f"{root}/landing/{name}" for name in ("quote_snapshots", "fx_responses")}
+    phases = [_phased(spark, data_dir, name, path) for name, path in paths.items()]
+    run_log = read_landed(spark, data_dir, "run_log")
+    wh = Warehouse(spark, root + "/warehouse", run_order(run_log)).create_tables()
     for k in range(2):
-        phase(k)
-        drain(lambda: read_landing(spark, landing, schemas.QUOTE_SNAPSHOTS).writeStream.foreachBatch(per_batch)
-              .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        for phase in phases:
+            phase(k)
+        collect_arrivals(wh, *paths.values(), run_log, root + "/checkpoint")
     return wh.read("fact_quote").select(*schemas.FACT_QUOTE.fieldNames())

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.plans.collector import Landed, process_arrivals, process_runs
+from quotelake.plans.collector_jobs import recover_late_runs
 from quotelake.plans.warehouse import Warehouse
 from quotelake.session import new_job_dir
+from quotelake.streaming.jobs import collect_arrivals
+from quotelake.streaming.landing import land
 from tests import scenario
 
 TABLES = ["stg_quotes", "dim_asset", "fact_quote", "fact_tier", "fact_rate", "dim_currency"]
@@ -83,3 +86,43 @@ def test_a_stop_after_staging_leaves_nothing_of_a_rejected_run(spark, landed):
         process_runs(wh, landed, ids(spark, "r1"), after_step=stop)
     process_runs(wh, replace(landed, fx=landed.fx.withColumn("http_status", F.lit(500))), ids(spark, "r1"))
     assert all(not contents(wh)[name] for name in ("stg_quotes", "fact_quote", "fact_tier", "fact_rate"))
+
+
+def test_streams_wait_for_both_feeds(spark, landed, expected, tmp_path):
+    """The FX responses of two runs land after those of later runs, one of them after a failed try."""
+    quotes, fx, checkpoint = (str(tmp_path / name) for name in ("quotes", "fx", "checkpoint"))
+    wh = warehouse(spark, landed).create_tables()
+    late = F.col("run_id").isin("r2", "r5")
+    failed = landed.fx.filter("run_id = 'r5'").withColumn("http_status", F.lit(503)).withColumn("requested_at", F.expr("requested_at - INTERVAL 1 SECOND"))
+    arrivals = [
+        (landed.snapshots.filter("run_id < 'r6'"), landed.fx.filter("run_id < 'r6'").filter(~late).unionByName(failed)),
+        (landed.snapshots.filter("run_id = 'r7'"), landed.fx.filter("run_id > 'r5'")),
+        (landed.snapshots.filter("run_id IN ('r6', 'r8', 'r9')"), landed.fx.filter(late)),
+    ]
+    seen = []
+    for listings, responses in arrivals:
+        land(listings, quotes)
+        land(responses, fx)
+        collect_arrivals(wh, quotes, fx, landed.run_log, checkpoint)
+        seen.append({r["run_id"] for r in wh.read("fact_quote").select("run_id").distinct().collect()})
+    assert seen[0] == {"r0", "r1", "r3", "r4"} and seen[1] == seen[0] | {"r7"}
+    assert contents(wh) == expected
+
+
+def test_recovered_runs_are_reported(spark, landed, tmp_path):
+    first = landed.fx.filter("run_id IN ('r0', 'r4', 'r7')").withColumn("requested_at", F.expr("requested_at - INTERVAL 1 SECOND"))
+    fx = landed.fx.unionByName(first.withColumn("http_status", F.lit(503)))
+    for name, df in (("quote_snapshots", landed.snapshots), ("fx_responses", fx), ("run_log", landed.run_log)):
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {(r["run_id"], r["id"]): tuple(r)[2:] for r in recover_late_runs(spark, str(tmp_path)).collect()}
+
+    states = []
+    for responses in (landed.fx.filter("run_id NOT IN ('r0', 'r4', 'r7')"), landed.fx):
+        wh = warehouse(spark, landed)
+        process_runs(wh, replace(landed, fx=responses), landed.run_log)
+        states.append({(r["run_id"], r["id"]): r for r in wh.read("fact_quote").collect()})
+    before, after = states
+    values = ("price_change_since_last_update", "price_change_percentage_since_last_update", "current_price_other_currency")
+    action = lambda k: "added" if k not in before else "corrected"
+    assert found == {k: (action(k), *(r[v] for v in values)) for k, r in after.items() if before.get(k) != r}
+    assert {v[0] for v in found.values()} == {"added", "corrected"}
