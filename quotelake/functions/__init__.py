@@ -1,8 +1,6 @@
 """Column -> Column scalar expressions.
 
-They are built from Spark's own expressions and run inside whole-stage code
-generation; the one exception is the exact percentage quotient, an
-Arrow-batched helper (see ``numbers.percent_change``).
+They are built from Spark's own expressions and run on the JVM.
 """
 
 from quotelake.functions.numbers import (
@@ -17,9 +15,10 @@ from quotelake.functions.numbers import (
 )
 from quotelake.functions.text import CURRENCY_NAMES, UNKNOWN_CURRENCY, currency_name, strip_ws
 from quotelake.functions.tiers import CATCH_ALL_TIER, CUMULATIVE_TIERS, TIERS, rank_tier
-from quotelake.functions.time import micros, parse_timestamp, time_gap_us, utc_ntz
+from quotelake.functions.time import micros, parse_timestamp, time_gap_us, trading_micros, utc_ntz
 
 __all__ = [
+    "trading_micros",
     "normalize_decimal",
     "normalize_int",
     "short_number",

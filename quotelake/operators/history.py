@@ -66,6 +66,24 @@ def prior_best(
     return joined.withColumn(out, best).drop("_v", "_in_bucket", "_earlier")
 
 
+def first_at_or_after(rows: DataFrame, probes: DataFrame, keys: list[str], time: str, payload: Column, out: str) -> DataFrame:
+    """Add to each probe the ``payload`` of the first row of the same ``keys`` at or after the probe's ``time``.
+
+    ``time`` holds microseconds in both; of rows at the same time the one with
+    the greatest payload is taken. A null time, or no such row, gives null.
+    This is :func:`prior_best` with time running backwards.
+    """
+    back = -F.col(time)
+    hour = F.floor(back / F.lit(DEFAULT_BUCKET_SECONDS * 1_000_000)).cast("long")
+
+    def placed(df, value, probe):
+        return df.withColumns({"_value": value, "_order": F.struct(back.alias("t"), F.lit(probe).alias("p")), "_hour": hour})
+
+    found = placed(rows, F.when(F.col(time).isNotNull(), F.struct(back.alias("t"), payload.alias("payload"))), 0).select(*keys, "_value", "_order", "_hour")
+    asked = placed(probes, F.lit(None).cast(found.schema["_value"].dataType), 1)
+    best = prior_best(asked.unionByName(found, allowMissingColumns=True), keys, F.col("_value"), "_best", order="_order", bucket="_hour")
+    return best.filter("_order.p = 1").withColumn(out, F.col("_best.payload")).drop("_best", "_value", "_order", "_hour")
+
 
 def running_sums(
     df: DataFrame,

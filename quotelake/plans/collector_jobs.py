@@ -27,8 +27,12 @@ from quotelake.plans.collector import (
     staging_rows,
     tier_rows,
 )
+from quotelake.plans.common import table
+from quotelake.plans.landing import land_new_runs, read_landed_set
 from quotelake.plans.warehouse import Warehouse
 from quotelake.session import new_job_dir
+from quotelake.sources.feeds import parse_market_pages
+from quotelake.sources.tables import run_order
 
 
 def _warehouse(spark: SparkSession, name: str, landed: Landed, create: bool = True) -> Warehouse:
@@ -325,3 +329,46 @@ def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
     action = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "removed").otherwise("corrected")
     values = ["price_change_since_last_update", "price_change_percentage_since_last_update", "current_price_other_currency"]
     return both.filter(~F.col("was").eqNullSafe(F.col("is"))).select("run_id", "id", action.alias("action"), *[F.col(f"is.{c}") for c in values])
+
+
+def take_in_feeds(wh: Warehouse, pages: DataFrame, fx: DataFrame, run_log: DataFrame, landed_path: str) -> DataFrame:
+    """Take newly fetched market pages and FX responses into the warehouse; returns the runs processed.
+
+    Good pages are landed, each run once; bad ones go to ``_quarantine``
+    beside the tables, skipped runs to ``_skipped_runs``. Every landed run that
+    ``_processed_runs`` does not list yet, and every such run with an FX
+    response, is then processed and listed there. A call that stopped half-way
+    is finished by the next one, and a call without new runs changes nothing.
+    """
+    spark, runs = wh.spark, run_order(run_log)
+    rows, bad = parse_market_pages(pages)
+    land_new_runs(spark, rows.drop("page"), landed_path, schemas.QUOTE_SNAPSHOTS, runs)
+    snapshots = read_landed_set(spark, landed_path, schemas.QUOTE_SNAPSHOTS)
+    done = spark.createDataFrame([], "run_id string")
+    path, fs = wh._fs_path(wh.root + "/_processed_runs")
+    if fs.exists(path):
+        done = spark.read.schema("run_id string").parquet(wh.root + "/_processed_runs")
+    known = snapshots.select("run_id").unionByName(fx.select("run_id")).distinct()
+    new = known.join(done, "run_id", "left_anti").checkpoint(eager=True)
+    if not new.isEmpty():
+        bad.join(new, "run_id", "left_semi").write.mode("append").parquet(wh.root + "/_quarantine")
+        process_arrivals(wh, Landed(snapshots, fx, run_log), new).write.mode("append").parquet(wh.root + "/_skipped_runs")
+        new.write.mode("append").parquet(wh.root + "/_processed_runs")
+    return new
+
+
+def process_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a warehouse of the landed snapshots up to date with the raw market pages fetched since.
+
+    Returns the quote facts of the runs that only the pages hold.
+    """
+    landed = Landed.read(spark, data_dir)
+    wh = _warehouse(spark, "feeds", landed)
+    pages = table(spark, data_dir, "quote_pages")
+    path = wh.root + "/_landed"
+    land_new_runs(spark, landed.snapshots, path, schemas.QUOTE_SNAPSHOTS, landed.runs())
+    first = landed.fx.join(landed.snapshots.select("run_id").distinct(), "run_id", "left_semi")
+    take_in_feeds(wh, pages.limit(0), first, landed.run_log, path)
+    take_in_feeds(wh, pages, landed.fx, landed.run_log, path)
+    fetched = pages.select("run_id").distinct().join(landed.snapshots.select("run_id"), "run_id", "left_anti")
+    return _fact_columns(wh.read("fact_quote").join(fetched, "run_id", "left_semi"))

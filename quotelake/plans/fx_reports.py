@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions import currency_name, micros, to_money
+from quotelake.functions import currency_name, micros, to_money, trading_micros, utc_ntz
 from quotelake.operators.fx import DEFAULT_PAIR, object_rows
-from quotelake.operators.history import prior_best, run_bucket
+from quotelake.operators.history import first_at_or_after, prior_best, run_bucket
 from quotelake.operators.rates import rate_events
 from quotelake.plans.common import batches, rates, runs, table, utc_day
 
@@ -186,3 +186,20 @@ def fx_rejections_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.groupBy(utc_day("logical_date").alias("day"), F.coalesce("reason", F.lit("accepted")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("n_runs")
     )
+
+
+def rate_gaps(spark: SparkSession, data_dir: str, minutes: int = 30, opens: int = 13, closes: int = 21) -> DataFrame:
+    """Stretches without a new update time of the FX source that last more than ``minutes`` of trading time.
+
+    Trading hours are Monday to Friday from ``opens`` to ``closes`` (UTC). The
+    newest update time has no end yet; its gap runs to the latest request.
+    """
+    times = rates(spark, data_dir).select(F.col("exchange_rate_date").alias("gap_start")).filter("gap_start IS NOT NULL").distinct()
+    times = times.withColumn("t_us", micros("gap_start")).withColumn("all", F.lit(0))
+    after = first_at_or_after(times, times.withColumn("t_us", F.col("t_us") + 1), ["all"], "t_us", F.col("gap_start"), "gap_end")
+    asked = table(spark, data_dir, "fx_responses").agg(utc_ntz(F.max("requested_at")).alias("asked"))
+    # One row, with the latest request.
+    gaps = after.join(F.broadcast(asked.withColumn("all", F.lit(0))), "all")
+    end = F.coalesce("gap_end", F.greatest("asked", "gap_start"))
+    length = trading_micros(end, opens, closes) - trading_micros("gap_start", opens, closes)
+    return gaps.select("gap_start", "gap_end", length.alias("trading_us")).filter(F.col("trading_us") > minutes * 60_000_000)

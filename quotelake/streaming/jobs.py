@@ -7,21 +7,16 @@ and restarts from the same checkpoint -- the output equals the batch job's.
 
 from __future__ import annotations
 
-import decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotelake import schemas
-from quotelake.functions import micros, normalize_int
+from quotelake.functions import normalize_int
 from quotelake.operators.fx import fx_batches
 from quotelake.operators.history import prior_best, run_bucket
-from quotelake.operators.listings import QUOTE_TIME, normalize_stage, one_row_per_asset, with_quote_time
+from quotelake.operators.listings import QUOTE_TIME, history_listings, one_row_per_asset, with_quote_time
 from quotelake.operators.rates import rate_events
-from quotelake.operators.summary import tier_summary_of
+from quotelake.operators.summary import newest_quote_key, price_change_of, tier_summary_of
 from quotelake.plans.collector import Landed, process_arrivals, rate_rows
 from quotelake.plans.run_reports import health_of
 from quotelake.plans.warehouse import Warehouse, replace_runs
@@ -62,59 +57,6 @@ def stream_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("run_id", "ranking", "rank_date", "total_market_cap")
 
 
-_STATE = StructType(
-    [
-        StructField("has_t", LongType()),
-        StructField("t_us", LongType()),
-        StructField("ld_us", LongType()),
-        StructField("run_id", StringType()),
-        StructField("price", StringType()),
-    ]
-)
-_MOVES = StructType(
-    [
-        StructField("run_id", StringType()),
-        StructField("id", StringType()),
-        StructField("t_us", LongType()),
-        StructField("price", StringType()),
-        StructField("baseline", StringType()),
-        StructField("change", StringType()),
-        StructField("pct", StringType()),
-    ]
-)
-
-
-def _carry_last_price(key, frames, state):
-    """Per asset: order the micro-batch's listings by run, emit each against the
-    newest stored quote so far, and keep the newer of (state, listing)."""
-    ctx = decimal.Context(prec=80, rounding=decimal.ROUND_HALF_UP)
-    q18 = decimal.Decimal(1).scaleb(-18)
-    pdf = pd.concat(list(frames), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["ld_us", "run_id"], kind="mergesort")
-    best = tuple(state.get) if state.exists else None
-    out = []
-    for r in pdf.itertuples(index=False):
-        has_t = 0 if pd.isna(r.t_us) else 1
-        t_us = 0 if has_t == 0 else int(r.t_us)
-        base = best[4] if best is not None else None
-        price = None if r.price is None or (isinstance(r.price, float) and pd.isna(r.price)) else r.price
-        change = pct = None
-        if best is not None and price is not None and base is not None:
-            d = ctx.subtract(decimal.Decimal(price), decimal.Decimal(base))
-            change = str(d)
-            b = decimal.Decimal(base)
-            if b != 0:
-                pct = str(ctx.divide(ctx.multiply(d, 100), b).quantize(q18, context=ctx))
-        out.append((r.run_id, key[0], None if has_t == 0 else t_us, price, base, change, pct))
-        cand = (has_t, t_us, int(r.ld_us), r.run_id, price)
-        if best is None or cand[:4] > tuple(best[:4]):
-            best = cand
-    state.update(best)
-    yield pd.DataFrame(out, columns=[f.name for f in _MOVES.fields])
-
-
 def _fact_runs(landed: Landed) -> DataFrame:
     """Runs whose listings become facts: accepted FX batch and a rate loaded by
     a run at or before them."""
@@ -129,51 +71,53 @@ def _fact_runs(landed: Landed) -> DataFrame:
     return acc.filter(F.col("run_key") >= bound).select("run_id", "logical_date")
 
 
+def update_price_moves(batch: DataFrame, batch_id: int, runs: DataFrame, out: str, state_dir: str) -> None:
+    """Compare a micro-batch of listings with each asset's newest stored quote, and carry that on.
+
+    An asset's listings of one batch are scanned in hourly parts that are put
+    together afterwards (``operators.history.prior_best``), so an asset that
+    fills the batch is spread over many tasks. Runs arrive in order. The state
+    is one row per asset, its newest quote after the batch; the state before
+    the batch is kept beside it, so a batch that runs again gives the same moves.
+    """
+    spark = runs.sparkSession
+    quotes = history_listings(batch, runs).select(*_MOVE_INPUT, "run_key", "run_bucket").withColumn("fresh", F.lit(True))
+    key = F.struct(*newest_quote_key(), F.struct(*_MOVE_INPUT).alias("quote"))
+    if _has(spark, state_dir):
+        held = spark.read.schema(_MOVE_STATE).parquet(state_dir).filter(F.col("slot") == (batch_id - 1) % 2).drop("slot")
+        quotes = quotes.unionByName(
+            held.withColumns({"run_key": F.struct("logical_date", "run_id"), "run_bucket": run_bucket("logical_date"), "fresh": F.lit(False)})
+        )
+    quotes = quotes.checkpoint(eager=True)
+    replace_runs(spark, out, price_change_of(quotes).filter("fresh").select("run_id", "id", "last_updated", "current_price_usd", "baseline_price", "change", "change_pct"), runs)
+    newest = quotes.groupBy("id").agg(F.max(key)["quote"].alias("q")).select("q.*", F.lit(batch_id % 2).alias("slot"))
+    newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(state_dir)
+
+
+_MOVE_INPUT = ["id", "run_id", "logical_date", "last_updated", "current_price_usd"]
+_MOVE_STATE = "id string, run_id string, logical_date timestamp_ntz, last_updated timestamp_ntz, current_price_usd decimal(38,18), slot int"
+
+
 def stream_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's price move since its newest stored quote, carried from run
-    to run in per-asset streaming state (no watermark, no time-out)."""
+    """Each asset's price move since its newest stored quote, carried from run to run as listings stream in."""
     configure(spark)
     landed = Landed.read(spark, data_dir)
     root = new_job_dir(spark, "stream-moves")
-    landing, out, ckpt = root + "/landing/quotes", root + "/moves", root + "/checkpoint"
+    landing, out, state_dir, ckpt = root + "/landing/quotes", root + "/moves", root + "/state", root + "/checkpoint"
     phase = _phased(spark, data_dir, "quote_snapshots", landing)
-    eligible = _fact_runs(landed).checkpoint(eager=True)
-
-    def build():
-        s = read_landing(spark, landing, schemas.QUOTE_SNAPSHOTS)
-        s = normalize_stage(s).join(eligible, "run_id", "inner")
-        rows = s.select(
-            "run_id", "id", micros("last_updated").alias("t_us"), micros("logical_date").alias("ld_us"),
-            F.col("current_price_usd").cast("string").alias("price"), "market_cap_rank",
-        )
-        return rows
-
-    def dedup_then_carry(key, frames, state):
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
-            return iter(())
-        pdf["_has_t"] = pdf["t_us"].notna()
-        pdf["_no_rank"] = pdf["market_cap_rank"].isna()
-        pdf = pdf.sort_values(
-            ["run_id", "_has_t", "t_us", "_no_rank", "market_cap_rank"],
-            ascending=[True, False, False, True, True], kind="mergesort",
-        ).drop_duplicates("run_id", keep="first")
-        return _carry_last_price(key, [pdf[["run_id", "t_us", "ld_us", "price"]]], state)
+    eligible = _fact_runs(landed).checkpoint(eager=True).withColumn("run_key", F.struct("logical_date", "run_id"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        update_price_moves(batch, batch_id, eligible, out, state_dir)
 
     for k in range(2):
         phase(k)
-        drain(lambda: build().groupBy("id").applyInPandasWithState(
-            dedup_then_carry, _MOVES, _STATE, "append", GroupStateTimeout.NoTimeout)
-            .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
-            .outputMode("append").trigger(availableNow=True).start())
-    res = spark.read.schema(_MOVES).parquet(out)
-    return res.select(
-        "run_id", "id",
-        F.timestamp_micros("t_us").cast("timestamp_ntz").alias("last_updated"),
-        F.col("price").cast(schemas.PRICE).alias("current_price_usd"),
-        F.col("baseline").cast(schemas.PRICE).alias("baseline_price"),
-        F.col("change").cast(schemas.PRICE).alias("price_change_since_last_update"),
-        F.col("pct").cast(schemas.PRICE).alias("price_change_percentage_since_last_update"),
+        drain(lambda: read_landing(spark, landing, schemas.QUOTE_SNAPSHOTS).writeStream.foreachBatch(per_batch)
+              .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    return spark.read.parquet(out).select(
+        "run_id", "id", "last_updated", "current_price_usd", "baseline_price",
+        F.col("change").alias("price_change_since_last_update"),
+        F.col("change_pct").alias("price_change_percentage_since_last_update"),
     )
 
 

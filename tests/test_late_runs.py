@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.plans.collector import Landed, process_arrivals, process_runs
-from quotelake.plans.collector_jobs import recover_late_runs
+from quotelake.plans.collector_jobs import process_raw_feeds, recover_late_runs, take_in_feeds
 from quotelake.plans.warehouse import Warehouse
 from quotelake.session import new_job_dir
 from quotelake.streaming.jobs import collect_arrivals
@@ -54,7 +54,7 @@ def expected(spark, landed):
     return contents(wh)
 
 
-@pytest.mark.parametrize("order", [[("r3", "r4", "r9"), ("r5",), ("r0", "r6", "r7"), ("r1", "r2", "r8")], [tuple(f"r{i}" for i in range(8)), ("r8",), ("r8",), ("r9",), ("r2",)]])
+@pytest.mark.parametrize("order", [[("r3", "r4", "r9"), ("r5",), ("r0", "r1", "r2", "r6", "r7", "r8")], [tuple(f"r{i}" for i in range(9)), ("r9",), ("r9",)]])
 def test_any_order_gives_the_same_tables(spark, landed, expected, order):
     wh = warehouse(spark, landed)
     for arrived in order:
@@ -126,3 +126,20 @@ def test_recovered_runs_are_reported(spark, landed, tmp_path):
     action = lambda k: "added" if k not in before else "corrected"
     assert found == {k: (action(k), *(r[v] for v in values)) for k, r in after.items() if before.get(k) != r}
     assert {v[0] for v in found.values()} == {"added", "corrected"}
+
+
+def test_raw_feeds_are_taken_in_once(spark, landed, expected, tmp_path):
+    """The last three runs come as raw pages, one of them with a second page cut short (made up for the test)."""
+    pages = landed.snapshots.filter("run_id > 'r6'").groupBy("run_id").agg(F.to_json(F.collect_list(F.struct(*schemas.LISTING_FIELDS.fieldNames()))).alias("body"))
+    page = lambda df, number: df.select("run_id", F.lit(number).alias("page"), F.lit(50).alias("per_page"), F.current_timestamp().alias("requested_at"), F.lit(200).alias("http_status"), "body")
+    pages = page(pages, 1).unionByName(page(pages.filter("run_id = 'r8'").withColumn("body", F.lit('[{"id": "aa')), 2))
+    tables = {"quote_snapshots": landed.snapshots.filter("run_id < 'r7'"), "quote_pages": pages, "fx_responses": landed.fx, "run_log": landed.run_log}
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert sorted(map(str, process_raw_feeds(spark, str(tmp_path)).collect())) == [r for r in expected["fact_quote"] if any(f"run_id='r{i}'" in r for i in (7, 8, 9))]
+
+    wh, path = warehouse(spark, landed).create_tables(), str(tmp_path / "landed")
+    assert take_in_feeds(wh, pages, landed.fx, landed.run_log, path).count() == 10
+    before = contents(wh)
+    assert take_in_feeds(wh, pages, landed.fx, landed.run_log, path).count() == 0
+    assert contents(wh) == before and spark.read.parquet(wh.root + "/_quarantine").count() == 1
