@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 from collections.abc import Iterable, Iterator
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Cached chunks of text per process; the cache starts anew when it is full.
 CACHE_ENTRIES = 600_000
+#: Words of more bytes are merged one by one, with a heap instead of arrays.
+LONG = 512
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -35,7 +38,8 @@ class BytePairCodec:
 
     The merge loop keeps, for many words at once, a contiguous array of parts
     and one of the ranks of adjacent parts: it takes the smallest rank, deletes
-    that boundary and refreshes the two neighbouring ranks.
+    that boundary and refreshes the two neighbouring ranks. Long words, whose
+    arrays would be read once for every merge, keep their ranks in a heap.
     """
 
     def __init__(self, path: str):
@@ -58,6 +62,7 @@ class BytePairCodec:
         self._merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self._order = np.argsort(keys, kind="stable").astype(np.int32)
         self._keys = keys[self._order]
+        self._rank_of: dict[int, int] | None = None
         self._cache: dict[str, bytes | None] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -104,12 +109,40 @@ class BytePairCodec:
             sizes -= 1
         return out
 
+    def _merge_long(self, word: bytes) -> bytes:
+        """Merge one long word: pairs wait in a heap by rank and place, so no merge looks at the whole word."""
+        if self._rank_of is None:
+            self._rank_of = dict(zip(self._keys.tolist(), self._order.tolist()))
+        first = self._first[np.frombuffer(word, np.uint8)].astype(np.int64)
+        ranks = self._ranks(first[:-1], first[1:])
+        parts, n = first.tolist(), len(word)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        waiting = [(rank, i, parts[i], parts[i + 1]) for i, rank in enumerate(ranks.tolist()) if rank != NO_RANK]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, i, left, right = heapq.heappop(waiting)
+            j = after[i]
+            if j >= n or parts[i] != left or parts[j] != right:
+                continue  # one of the two was merged since
+            parts[i], parts[j], after[i] = int(self._merged[rank]), -1, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < n:
+                    found = self._rank_of.get(parts[a] << 32 | parts[b])
+                    if found is not None:
+                        heapq.heappush(waiting, (found, a, parts[a], parts[b]))
+        return np.array([p for p in parts if p >= 0], "<u4").tobytes()
+
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word, merged within the word only, as 32-bit numbers."""
         out = [b""] * len(words)
         by_width: dict[int, list[int]] = {}
         for i, w in enumerate(words):
             n = len(w)
+            if n > LONG:
+                out[i] = self._merge_long(w)
+                continue
             by_width.setdefault(max(4, n + n % 2) if n <= 20 else 1 << (n - 1).bit_length(), []).append(i)
         for width, members in by_width.items():
             step = max(1, (1 << 18) // width)

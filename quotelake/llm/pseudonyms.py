@@ -8,7 +8,9 @@ get equal pseudonyms in every document, so links between documents survive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Country codes; those not listed by their first digits have three.
@@ -28,9 +30,10 @@ _PHONES = [
     r"[6-9][0-9]{2}(?: [0-9]{2}){3}",
 ]
 #: What may hold personal data, by kind; a value must also pass its kind's validation.
+#: Addresses and tokens start only where a run of their characters does, so that long runs are read once.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
-    "token": r"(?<![A-Za-z0-9])(?=[A-Za-z_\-]*[0-9])(?=[0-9_\-]*[A-Za-z])[A-Za-z0-9_\-]{24,}(?![A-Za-z0-9])",
+    "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
+    "token": r"(?<![A-Za-z0-9_\-])(?=[A-Za-z_\-]*[0-9])(?=[0-9_\-]*[A-Za-z])[A-Za-z0-9_\-]{24,}(?![A-Za-z0-9])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "date": r"(?<![0-9\-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9\-])|(?<![0-9./\-])[0-9]{1,2}(?:/[0-9]{1,2}/|\.[0-9]{1,2}\.|-[0-9]{1,2}-)[0-9]{4}(?![./\-]?[0-9])",
     "identity": r"(?<![0-9\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9\-])",
@@ -39,6 +42,7 @@ PATTERNS = {
 }
 _ANY = "|".join(PATTERNS.values()).replace(r"\1", r"[ \-]").replace(r"([ \-])", r"[ \-]")
 ROUNDS = 10
+KEY_CONF = "quotelake.pseudonym.key"
 #: Days of 400 years from 1800 on, as the product of the two halves of a date's permutation.
 _DAYS, _DAY_HALVES = 146_097, (189, 773)
 
@@ -135,6 +139,18 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key of all pseudonyms: the setting ``quotelake.pseudonym.key``, or a fresh one for this session.
+
+    Set it to a secret of your own to get equal pseudonyms in later sessions.
+    """
+    key = spark.conf.get(KEY_CONF, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_CONF, key)
+    return key
+
+
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
     """Replace personal data in every whole text; all other columns stay.
 

@@ -94,9 +94,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.quality_verdicts(_documents(spark, sf_dir)).drop("lang")
 
 
-def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: str = "quotelake") -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every text with its personal data replaced by pseudonyms."""
-    return pseudonyms.pseudonymise(_documents(spark, sf_dir).select("doc_id", "text"), key)
+    return pseudonyms.pseudonymise(_documents(spark, sf_dir).select("doc_id", "text"), pseudonyms.secret_key(spark))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
