@@ -89,18 +89,26 @@ def _nearest_intervals(buckets: DataFrame, times: DataFrame, width: int) -> Data
     )
 
 
-def nearest_time(listings: DataFrame, times: DataFrame, time_col: str, out_prefix: str = "_n") -> DataFrame:
+def nearest_time(
+    listings: DataFrame, times: DataFrame, time_col: str, out_prefix: str = "_n", quoted: DataFrame | None = None
+) -> DataFrame:
     """Attach to each listing the rate time nearest to ``time_col`` (UTC
     ``timestamp_ntz``); a null time takes the newest rate. Listings get
     ``{out_prefix}_us`` and every other column of ``times`` (prefixed).
     No rates: no rows.
+
+    ``quoted`` may name a DataFrame that is cheaper to read and holds at least
+    all values of ``time_col`` in ``listings``, such as the listings before
+    they were deduplicated.
     """
     times = _stage(times)
     newest = times.agg(F.max("rate_us")).first()[0]
     width = JOIN_BUCKET_SECONDS * 1_000_000
-    probe = listings.withColumn("_t_eff", F.coalesce(micros(time_col), F.lit(newest or 0)))
-    probe = probe.withColumn("_jb", F.floor(F.col("_t_eff") / width).cast("long"))
-    intervals = _nearest_intervals(probe.select("_jb").distinct(), times, width).join(times, "rate_us")
+    at = F.coalesce(micros(time_col), F.lit(newest or 0))
+    bucket = F.floor(at / width).cast("long")
+    probe = listings.withColumns({"_t_eff": at, "_jb": bucket})
+    buckets = (listings if quoted is None else quoted).select(bucket.alias("_jb")).distinct()
+    intervals = _nearest_intervals(_stage(buckets), times, width).join(times, "rate_us")
     renamed = intervals.select(
         "_jb",
         "_lo",
