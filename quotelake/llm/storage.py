@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.session import new_job_dir
 
@@ -20,3 +21,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def text_buckets(df: DataFrame, column: str, each: int = 128 << 20) -> int:
+    """How many groups to deal a table's texts to, so that none grows with the table: one for ``each`` bytes.
+
+    There are at least as many as shuffle partitions.
+    """
+    size = df.agg(F.sum(F.octet_length(column).cast("long"))).first()[0] or 0
+    return max(shuffle_partitions(df), -(-size // each))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotelake.llm import bpe, jaccard, language, license, packing, pseudonyms, quality, scoring, suffixes
@@ -84,6 +85,21 @@ def test_repeated_passages_equal_a_scan_of_all_starts(docs, rows, empty):
     assert {r["doc_id"]: suffixes.kept_bytes(r["text"], r["spans"]) for r in found} == expected
     assert suffixes.without_repeats(docs).columns == docs.columns
     assert suffixes.repeated_spans(empty).count() == 0
+    clashing = docs.withColumns({"spans": F.lit(1), "row_key": F.lit("x"), "start": F.lit(2)})
+    assert {r["doc_id"]: suffixes.kept_bytes(r["text"], r["spans"]) for r in suffixes.repeated_spans(clashing).collect()} == expected
+    assert suffixes.without_repeats(clashing).where("spans = 1 and row_key = 'x' and start = 2").count() == len(rows)
+
+
+def test_refinement_equals_a_count_of_all_strings():
+    rng = np.random.default_rng(5)
+    for width in (48, 50, 200):
+        parts = [rng.integers(97, 99, n).astype(np.uint8) for n in (30, 120, 260)]
+        texts = [np.concatenate([parts[k] for k in rng.integers(0, 3, 4)]) for _ in range(12)] + [np.full(width + 9, 97, np.uint8), parts[0]]
+        data, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
+        begin = np.cumsum(sizes) - sizes
+        strings = {int(b) + i: t[i : i + width].tobytes() for b, t in zip(begin, texts) for i in range(len(t) - width + 1)}
+        seen = Counter(strings.values())
+        assert suffixes.repeated_starts(data, sizes, width).tolist() == [i for i, x in strings.items() if seen[x] > 1]
 
 
 def test_packing_covers_every_token_once(docs, rows, empty):
