@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import LOWER, mix, text_blocks, word_hashes, words
-from .storage import shuffle_partitions, stored
+from .storage import LARGE_ROWS, passing_tables, stored, text_buckets
 
 # --- word counts -------------------------------------------------------------
 
@@ -146,24 +146,26 @@ def unigram_scores(docs: DataFrame, training: str = "training", id_col: str = "d
     texts sends only its counts there; its count comes back to the blocks.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(training), F.lit(False)).alias("trains"))
-    buckets = shuffle_partitions(docs)
-    blocks = stored(docs.mapInArrow(_count_blocks(buckets), _BLOCK_SCHEMA), "word-blocks")
-    sums = stored(blocks.where("bucket >= 0").groupBy("bucket").applyInArrow(_sum_bucket, _SUMS_SCHEMA), "word-sums")
-    counts = sums.where("word is not null").select("word", "count")
-    common = blocks.where("bucket < 0").join(counts, "word").select("ids", "times", "count")
-    parts = sums.where("block is not null").groupBy("block").applyInArrow(_sum_block, "doc_id long, base double, known long").unionByName(common.mapInArrow(_sum_common, "doc_id long, base double, known long"))
-    texts = docs.select("doc_id", F.lit(0.0).alias("base"), F.lit(0).cast("long").alias("known"), F.lit(1).cast("long").alias("ends"))
-    ends = docs.where("trains").count()
-    total = sums.agg(F.sum("tokens"), F.sum("distinct")).first()
-    train_tokens, distinct = (total[0] or 0) + ends, (total[1] or 0) + (ends > 0)
-    summed = parts.withColumn("ends", F.lit(0).cast("long")).unionByName(texts).groupBy("doc_id").agg(F.sum("base").alias("base"), F.sum("known").alias("known"), F.sum("ends").alias("ends"))
-    return summed.select(
-        "doc_id",
-        (F.col("known") + F.col("ends") * int(ends > 0)).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("ends") * float(np.log10(ends + 1))).alias("log_counts"),
-        F.lit(float(np.log10(train_tokens + distinct + 1))).alias("log_total"),
-    )
+    buckets = text_buckets(docs, "text")
+    with passing_tables(docs.sparkSession) as keep:
+        blocks = keep(docs.mapInArrow(_count_blocks(buckets), _BLOCK_SCHEMA), "word-blocks", **LARGE_ROWS)
+        sums = keep(blocks.where("bucket >= 0").groupBy("bucket").applyInArrow(_sum_bucket, _SUMS_SCHEMA), "word-sums", **LARGE_ROWS)
+        counts = sums.where("word is not null").select("word", "count")
+        common = blocks.where("bucket < 0").join(counts, "word").select("ids", "times", "count")
+        parts = sums.where("block is not null").groupBy("block").applyInArrow(_sum_block, "doc_id long, base double, known long").unionByName(common.mapInArrow(_sum_common, "doc_id long, base double, known long"))
+        texts = docs.select("doc_id", F.lit(0.0).alias("base"), F.lit(0).cast("long").alias("known"), F.lit(1).cast("long").alias("ends"))
+        ends = docs.where("trains").count()
+        total = sums.agg(F.sum("tokens"), F.sum("distinct")).first()
+        train_tokens, distinct = (total[0] or 0) + ends, (total[1] or 0) + (ends > 0)
+        summed = parts.withColumn("ends", F.lit(0).cast("long")).unionByName(texts).groupBy("doc_id").agg(F.sum("base").alias("base"), F.sum("known").alias("known"), F.sum("ends").alias("ends"))
+        scores = summed.select(
+            "doc_id",
+            (F.col("known") + F.col("ends") * int(ends > 0)).alias("n_known"),
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            (F.col("base") + F.col("ends") * float(np.log10(ends + 1))).alias("log_counts"),
+            F.lit(float(np.log10(train_tokens + distinct + 1))).alias("log_total"),
+        )
+        return stored(scores, "word-scores")
 
 
 # --- context mixing ----------------------------------------------------------
@@ -210,8 +212,28 @@ def _dealt(grams: np.ndarray, buckets: int):
         yield int(bucket[places[0]]), places
 
 
-def _joined(column, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values with their lowest bytes first, then the next ones and so on: high bytes are mostly alike and compress well."""
+    return values.view("u1").reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: str = "i8") -> np.ndarray:
+    return np.frombuffer(data, "u1").reshape(8, -1).T.copy().view(kind).ravel()
+
+
+def _packed_grams(grams: np.ndarray) -> bytes:
+    """Grams in rising order, as the steps between them."""
+    return _packed(np.diff(grams, prepend=np.uint64(0)))
+
+
+def _unpacked_grams(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, "u8"), dtype=np.uint64)
+
+
+def _counted(grams, times) -> tuple[np.ndarray, np.ndarray]:
+    """Grams and counts of several rows together."""
+    rows = [(_unpacked_grams(g), _unpacked(n)) for g, n in zip(grams.to_pylist(), times.to_pylist())]
+    return tuple(np.concatenate(x) for x in zip(*rows)) if rows else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def _count_grams(buckets: int):
@@ -221,7 +243,7 @@ def _count_grams(buckets: int):
                 grams = np.sort(_grams(data, offsets))
                 first = _runs(grams)
                 grams, times = grams[first], np.diff(np.append(first, len(grams)))
-                rows = [(b, grams[at].tobytes(), times[at].astype("i8").tobytes()) for b, at in _dealt(grams, buckets)]
+                rows = [(b, _packed_grams(grams[at]), _packed(times[at])) for b, at in _dealt(grams, buckets)]
                 if rows:
                     columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))]
                     yield pa.RecordBatch.from_arrays(columns, ["bucket", "grams", "times"])
@@ -230,16 +252,17 @@ def _count_grams(buckets: int):
 
 
 def _add_grams(table: pa.Table) -> pa.Table:
-    grams, times = _tally(_joined(table["grams"], "u8"), _joined(table["times"], "i8"))
-    cuts = range(0, len(grams), 1 << 20)
-    part = lambda x: pa.array([x[a : a + (1 << 20)].tobytes() for a in cuts], pa.binary())
-    return pa.table([pa.array([table["bucket"][0].as_py()] * len(cuts), pa.int32()), part(grams), part(times)], ["bucket", "grams", "times"])
+    grams, times = _tally(*_counted(table["grams"], table["times"]))
+    cuts = range(0, len(grams), 1 << 18)
+    part = lambda pack, x: pa.array([pack(x[a : a + (1 << 18)]) for a in cuts], pa.binary())
+    return pa.table([pa.array([table["bucket"][0].as_py()] * len(cuts), pa.int32()), part(_packed_grams, grams), part(_packed, times)], ["bucket", "grams", "times"])
 
 
 def _shared_counts(batches):
     """Counts of the contexts that go to every task."""
     for batch in batches:
-        grams, times = _tally(_joined(batch.column(1), "u8") & _tail(SHARED), _joined(batch.column(2), "i8"))
+        grams, times = _counted(batch.column(1), batch.column(2))
+        grams, times = _tally(grams & _tail(SHARED), times)
         yield pa.RecordBatch.from_arrays([pa.array(grams.astype("i8")), pa.array(times)], ["gram", "times"])
 
 
@@ -344,7 +367,7 @@ class MixingModel:
         shared = self.contexts.sparkSession.sparkContext.broadcast(replace(self, contexts=None))
 
         def run(table: pa.Table) -> pa.Table:
-            grams, times = _joined(table["grams"], "u8"), _joined(table["times"], "i8")
+            grams, times = _counted(table["grams"], table["times"])
             found = getattr(shared.value.within(grams, times), method)(grams, times)
             return pa.table([pa.array([x.tobytes()], pa.binary()) for x in found], ["a", "b"])
 
@@ -361,9 +384,9 @@ def train_mixing(docs: DataFrame, text_col: str = "text") -> MixingModel:
     without its own occurrence in the counts; their results are combined by
     the number of trials. Without texts every byte is about equally likely.
     """
-    buckets = shuffle_partitions(docs)
     texts = docs.select(docs[text_col].cast("string").alias("text")).where("text is not null")
-    contexts = stored(texts.mapInArrow(_count_grams(buckets), _CONTEXTS).groupBy("bucket").applyInArrow(_add_grams, _CONTEXTS), "contexts")
+    buckets = text_buckets(texts, "text")
+    contexts = stored(texts.mapInArrow(_count_grams(buckets), _CONTEXTS).groupBy("bucket").applyInArrow(_add_grams, _CONTEXTS), "contexts", **LARGE_ROWS)
     near = contexts.mapInArrow(_shared_counts, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).toArrow()
     grams, times = near["gram"].to_numpy().astype(np.uint64), near["times"].to_numpy().astype(np.int64)
     none = np.zeros(0, np.uint64), np.zeros(1)
@@ -396,7 +419,7 @@ def _text_parts(buckets: int):
                 n = len(offsets) - 1
                 grams = np.sort(_grams(data, offsets))
                 grams = grams[_runs(grams)]
-                asked = [(b, grams[at].tobytes()) for b, at in _dealt(grams, buckets)]
+                asked = [(b, _packed_grams(grams[at])) for b, at in _dealt(grams, buckets)]
                 rest = [None] * len(asked)
                 columns = [
                     pa.array([block] * (len(asked) + 1), pa.int64()),
@@ -442,14 +465,14 @@ def mixing_scores(docs: DataFrame, model: MixingModel, id_col: str = "doc_id", t
     """
     shared = docs.sparkSession.sparkContext.broadcast(replace(model, contexts=None))
     docs = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
-    parts = stored(docs.mapInArrow(_text_parts(model.buckets), _PARTS), "text-parts")
+    parts = stored(docs.mapInArrow(_text_parts(model.buckets), _PARTS), "text-parts", **LARGE_ROWS)
 
     def measure(table: pa.Table) -> pa.Table:
         known = table.filter(pc.is_null(table["block"]))
         asked = table.filter(pc.is_valid(table["block"]))
-        own = [np.frombuffer(x, "u8") for x in asked["data"].to_pylist()]
+        own = [_unpacked_grams(x) for x in asked["data"].to_pylist()]
         every = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]))
-        bits = shared.value.within(_joined(known["data"], "u8"), _joined(known["times"], "i8")).bits(every).astype("f4")
+        bits = shared.value.within(*_counted(known["data"], known["times"])).bits(every).astype("f4")
         found = pa.array([bits[np.searchsorted(every, x)].tobytes() for x in own], pa.binary())
         return pa.table([asked["block"], asked["bucket"], found], ["block", "bucket", "data"])
 

@@ -2,21 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.session import new_job_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: For rows of up to several MB: Spark decodes a row group's rows together, so groups stay small.
+LARGE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
+
+def stored(df: DataFrame, name: str, **options: int) -> DataFrame:
     """Write ``df`` as Parquet beside the session's checkpoints and read it back.
 
     This cuts the lineage, so a lost executor costs only the running stage.
     """
-    spark = df.sparkSession
-    path = new_job_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, new_job_dir(df.sparkSession, name), options)
+
+
+def _written(df: DataFrame, path: str, options: dict[str, int]) -> DataFrame:
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A function like :func:`stored` whose tables are removed when the block ends."""
+    paths = []
+
+    def keep(df: DataFrame, name: str, **options: int) -> DataFrame:
+        paths.append(new_job_dir(spark, name))
+        return _written(df, paths[-1], options)
+
+    try:
+        yield keep
+    finally:
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, paths):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
