@@ -1,38 +1,29 @@
 """License wording found by templates with optional and replaceable regions.
 
-A template is a line of plain words with two kinds of markup: ``[words]`` may
-be left out, and ``<n>`` stands for up to n words of any kind (names, years,
-versions). Everything else is mandatory and must stand in the text word for
-word. Each template is compiled into an automaton over words.
+A template is plain text with two kinds of markup: ``[words]`` may be left out,
+and ``<n>`` stands for up to n words of any kind (names, years, versions).
+Everything else is mandatory and must stand in the text word for word; case,
+punctuation and line breaks do not matter. Each template is compiled into an
+automaton over words. A text that only begins like a license, because it was
+cut or its terms were altered, gets the label of the opening: ``mit-opening``.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .arrays import LOWER, text_blocks
+from .license_texts import LICENSES, NOTICES
 
 #: Label and phrase of notices that count wherever they stand.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
-#: Label and template of longer license grants.
-TEMPLATES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of <12> to deal in <4> without restriction",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "isc": "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted",
-    "apache-2.0": "licensed under the apache license version 2 0 [the license]",
-    "mpl-2.0": "subject to the terms of the mozilla public license v 2 0",
-    "gpl-notice": "under the terms of the gnu [lesser] [affero] general public license as published by the free software foundation",
-    "cc-license": "licensed under [a] [the] [cc] [by] creative commons attribution [noncommercial] [sharealike] [noderivatives] <3> license",
-    "mit-name": "mit license",
-    "cc-by-sa": "cc by sa",
-    "cc-by-nc": "cc by nc",
-}
 #: Letters and digits of ASCII and everything beyond ASCII make words.
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _SEPARATOR = np.array([not _WORD.match(bytes([b])) for b in range(256)])
@@ -46,6 +37,8 @@ class Automaton:
     words: tuple[bytes | None, ...]
     skips: tuple[tuple[int, ...], ...]
     rare: bytes
+    #: Whole licenses that begin with this opening; where one of them stands, the opening says nothing new.
+    wholes: frozenset[str] = frozenset()
 
     def match(self, text: list[bytes], start: int) -> int:
         """End of the longest accepted run of words from ``start``, or -1."""
@@ -66,18 +59,18 @@ def compile_template(label: str, template: str) -> Automaton:
     words: list[bytes | None] = []
     optional: list[tuple[int, int]] = []
     mandatory: list[bytes] = []
-    for part in re.findall(r"\[[^\]]*\]|<\d+>|\S+", template):
+    for part in re.findall(r"\[[^\]]*\]|<\d+>|[^\[<]+", template):
+        plain = _WORD.findall(part.lower().encode())
         if part[0] == "[":
-            a = len(words)
-            words += [w.encode() for w in part[1:-1].split()]
-            optional.append((a, len(words)))
+            optional.append((len(words), len(words) + len(plain)))
+            words += plain
         elif part[0] == "<":
             for _ in range(int(part[1:-1])):
                 optional.append((len(words), len(words) + 1))
                 words.append(None)
         else:
-            words.append(part.encode())
-            mandatory.append(words[-1])
+            words += plain
+            mandatory += plain
     jumps = dict(optional)
     skips = []
     for s in range(len(words) + 1):
@@ -90,6 +83,17 @@ def compile_template(label: str, template: str) -> Automaton:
     return Automaton(label, tuple(words), tuple(skips), max(mandatory, key=len))
 
 
+def compile_licenses(licenses: dict[str, str]) -> list[Automaton]:
+    """Automata of whole licenses and, after them, of their openings."""
+    openings = defaultdict(list)
+    for label, text in licenses.items():
+        openings[text.partition("|")[0]].append(label)
+    # Licenses that begin alike share an opening, named by what their labels have in common.
+    named = [(commonprefix(labels).rstrip("-") + "-opening", text, frozenset(labels)) for text, labels in openings.items()]
+    wholes = [compile_template(label, text.replace("|", " ")) for label, text in licenses.items()]
+    return wholes + [replace(compile_template(label, text), wholes=labels) for label, text, labels in named]
+
+
 SCHEMA = "doc_id long, n_words long, spans array<struct<label:string,start:long,stop:long>>"
 
 
@@ -98,15 +102,18 @@ def license_spans(
     id_col: str = "doc_id",
     text_col: str = "text",
     phrases: dict[str, str] = PHRASES,
-    templates: dict[str, str] = TEMPLATES,
+    notices: dict[str, str] = NOTICES,
+    licenses: dict[str, str] = LICENSES,
 ) -> DataFrame:
     """Every place in every whole text where a template's wording stands.
 
     Returns (doc_id, n_words, spans), each span with its label and the word
     positions [start, stop). Case is ignored for A-Z. A null, empty or wordless
-    text has no spans; repeated rows stay; other columns are ignored.
+    text has no spans; repeated rows stay; other columns are ignored. Terms
+    added before or after a whole license are not seen; those inside it leave
+    only its opening.
     """
-    automata = [compile_template(k, v) for k, v in {**phrases, **templates}.items()]
+    automata = [compile_template(k, v) for k, v in {**phrases, **notices}.items()] + compile_licenses(licenses)
     docs = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
 
     def spans_of(text: bytes) -> list[dict]:
@@ -119,12 +126,12 @@ def license_spans(
         for i, w in enumerate(words):
             if w in first:
                 places[w].append(i)
-        return [
-            {"label": a.label, "start": i, "stop": end}
-            for a in wanted
-            for i in places[a.words[0]]
-            if (end := a.match(words, i)) >= 0
-        ]
+        found = {}
+        for a in wanted:
+            for i in places[a.words[0]]:
+                if not any((label, i) in found for label in a.wholes) and (end := a.match(words, i)) >= 0:
+                    found[a.label, i] = end
+        return [{"label": label, "start": i, "stop": end} for (label, i), end in found.items()]
 
     def run(batches):
         for batch in batches:
