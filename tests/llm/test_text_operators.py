@@ -71,6 +71,28 @@ def test_regions_are_joined_recursively(spark, monkeypatch):
     test_near_duplicates_equal_all_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), list(enumerate(texts)), spark.createDataFrame([], "doc_id long, text string"))
 
 
+def test_large_groups_of_copies_are_joined_by_few_comparisons(spark, monkeypatch):
+    """Copies of one text, made up, each with up to four words of its own."""
+    rng, compared = np.random.default_rng(2), []
+    texts = []
+    for i in range(150):
+        words = WORDS[:130]
+        for k in rng.integers(0, 130, 1 + i % 4):
+            words[k] = f"x{i}"
+        texts.append((i, " ".join(words)))
+    exact = jaccard._similarities
+    monkeypatch.setattr(jaccard, "_similarities", lambda pairs, *rest: compared.append(pairs.count()) or exact(pairs, *rest))
+    sets = [shingles(t) for _, t in texts]
+    links = [(a, b) for a in range(150) for b in range(a) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    group = list(range(150))
+    for _ in texts:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    found = jaccard.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+    assert sum(compared) < 5 * len(texts) < len(links)
+
+
 def test_repeated_passages_equal_a_scan_of_all_starts(docs, rows, empty):
     data = {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(b[i : i + 200] for b in data.values() for i in range(len(b) - 199))
