@@ -200,19 +200,36 @@ def catch_up_new_runs(spark: SparkSession, data_dir: str, cutoff=None) -> DataFr
     return _fact_columns(wh.read("fact_quote").join(newer, "run_id", "left_semi"))
 
 
+#: A history is backfilled in up to this many chunks, unless it spans more years.
+MOST_CHUNKS = 6
+
+
 class _Stop(Exception):
     """Raised to interrupt a backfill part way, as a crash would."""
 
 
-def backfill_in_chunks(wh: Warehouse, landed: Landed, after_step=None, chunk: str = "week") -> None:
+def chunk_unit(runs: DataFrame) -> str:
+    """The shortest of week, month, quarter and year that cuts the runs into few chunks.
+
+    Each chunk costs some time however few runs it has, so a long history must
+    not be cut into weeks.
+    """
+    units = ("week", "month", "quarter", "year")
+    chunks = runs.agg(*[F.count_distinct(F.date_trunc(u, "logical_date")).alias(u) for u in units]).first()
+    return next((u for u in units if chunks[u] <= MOST_CHUNKS), units[-1])
+
+
+def backfill_in_chunks(wh: Warehouse, landed: Landed, after_step=None, chunk: str | None = None) -> None:
     """Backfill one chunk of runs at a time (runs whose logical date falls in
-    the same ``chunk``, a ``date_trunc`` unit), recording the runs of each
+    the same ``chunk``, a ``date_trunc`` unit; by default one that suits the
+    history, see :func:`chunk_unit`), recording the runs of each
     finished chunk in ``_progress``. A restart processes only runs that are not
     recorded there, which replaces any partially written run."""
     spark = wh.spark
     progress_path = wh.root + "/_progress"
     p, fs = wh._fs_path(progress_path)
-    runs = landed.runs().withColumn("chunk", F.to_date(F.date_trunc(chunk, "logical_date")))
+    runs = landed.runs()
+    runs = runs.withColumn("chunk", F.to_date(F.date_trunc(chunk or chunk_unit(runs), "logical_date")))
     if fs.exists(p):
         runs = runs.join(spark.read.schema("run_id string").parquet(progress_path), "run_id", "left_anti")
     runs = runs.select("run_id", "chunk").checkpoint(eager=True)
@@ -228,8 +245,9 @@ def resume_backfill_after_stop(spark: SparkSession, data_dir: str, stop_day: int
     the final quote facts, which equal an uninterrupted backfill's."""
     landed = Landed.read(spark, data_dir)
     wh = _warehouse(spark, "resume", landed)
-    n_days = landed.runs().select(F.date_trunc("week", "logical_date").alias("d")).distinct().count()
-    target = n_days // 2 if stop_day is None else stop_day
+    runs = landed.runs()
+    n_chunks = runs.select(F.date_trunc(chunk_unit(runs), "logical_date")).distinct().count()
+    target = n_chunks // 2 if stop_day is None else stop_day
     seen = {"days": 0, "stopped": False}
 
     def crash(step: str) -> None:
