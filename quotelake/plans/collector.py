@@ -43,6 +43,10 @@ from quotelake.session import configure
 from quotelake.sources.tables import read_landed, run_order
 
 
+#: Run ids that are joined without a shuffle: about 5 MB.
+FEW_RUNS = 100_000
+
+
 @dataclass
 class Landed:
     """The collector's inputs: landed listings, FX responses and the run log."""
@@ -104,14 +108,29 @@ def deduped_staging(staged: DataFrame, runs: DataFrame, bucket_seconds: int = DE
     return one_row_per_asset(ordered, time_col="last_updated", keys=("id", "run_bucket", "run_id"))
 
 
+#: What a fact derives from other runs, and what that is found from.
+DERIVED = ["price_change_since_last_update", "price_change_percentage_since_last_update", "current_price_other_currency"]
+_QUOTE = ["run_id", "id", "run_key", "run_bucket", "last_updated", "current_price_usd"]
+
+
 def fact_rows(new_listings: DataFrame, events: DataFrame, old_facts: DataFrame | None, pair=DEFAULT_PAIR) -> DataFrame:
-    """fact_quote rows of the deduplicated staged listings in ``new_listings``.
+    """fact_quote rows of the deduplicated staged listings in ``new_listings``, with their run_key.
+
+    Only the few columns of :func:`fact_values` pass through its joins and
+    windows; the listings themselves are joined once.
+    """
+    facts = new_listings.drop(*DERIVED).join(fact_values(new_listings, events, old_facts), ["run_id", "id"])
+    return facts.withColumn("other_currency", F.lit(pair[1])).select(*schemas.FACT_QUOTE.fieldNames(), "run_key")
+
+
+def fact_values(quotes: DataFrame, events: DataFrame, old_facts: DataFrame | None) -> DataFrame:
+    """run_id, id and the ``DERIVED`` columns of every quote that has a rate.
 
     ``events`` are the loaded rates in run order (``rate_events``);
     ``old_facts`` are stored facts of other runs (with run_key and run_bucket),
-    used as baselines together with the new facts themselves.
+    used as baselines together with the quotes themselves.
     """
-    conv = available_nearest(new_listings, events)
+    conv = available_nearest(quotes.select(_QUOTE), events)
     conv = conv.withColumn("_new", F.lit(True))
     hist = conv
     if old_facts is not None:
@@ -125,10 +144,9 @@ def fact_rows(new_listings: DataFrame, events: DataFrame, old_facts: DataFrame |
             "price_change_since_last_update": F.col("change"),
             "price_change_percentage_since_last_update": F.col("change_pct"),
             "current_price_other_currency": mul_price_rate("current_price_usd", "exchange_rate"),
-            "other_currency": F.lit(pair[1]),
         }
     )
-    return out.select(*schemas.FACT_QUOTE.fieldNames())
+    return out.select("run_id", "id", *DERIVED)
 
 
 def tier_rows(new_listings: DataFrame) -> DataFrame:
@@ -150,6 +168,12 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _materialize_runs(run_ids: DataFrame) -> DataFrame:
+    """Materialised run ids; few are sent to all tasks, so that no table is shuffled to find their rows."""
+    run_ids = _materialize(run_ids)
+    return F.broadcast(run_ids) if run_ids.count() <= FEW_RUNS else run_ids
+
+
 def process_runs(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DEFAULT_PAIR, after_step=None) -> DataFrame:
     """Process the runs listed in ``selected`` (a DataFrame with ``run_id``).
 
@@ -167,7 +191,7 @@ def process_runs(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DEFAUL
     wh.create_tables()
     runs = landed.runs()
     sel = selected.select("run_id").distinct()
-    sel_ids = _materialize(sel)
+    sel_ids = _materialize_runs(sel)
 
     batches = fx_batches(landed.fx.join(sel_ids, "run_id", "left_semi"), pair[0])
     batches = _materialize(batches)
@@ -202,8 +226,9 @@ def process_runs(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DEFAUL
         latest.forget_from(span[0])
         old, free_copy = latest.earlier(*span, sel_ids)
         old = _materialize(old)
-        facts = _materialize(fact_rows(new_listings, events, old, pair))
-        wh.write_runs("fact_quote", facts, sel_ids)
+        wh.write_runs("fact_quote", fact_rows(new_listings, events, old, pair), sel_ids)
+        facts = wh._stored("fact_quote").filter(F.col(PARTITION).between(F.lit(span[0][0].date()), F.lit(span[1][0].date())))
+        facts = facts.join(sel_ids, "run_id", "left_semi")
         latest.keep(free_copy, old.unionByName(_with_order(facts, runs).select(old.columns)), span[1])
     step("facts")
 
@@ -238,7 +263,7 @@ def process_arrivals(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DE
     """
     runs = landed.runs()
     wh.create_tables()
-    sel_ids = _materialize(selected.select("run_id").distinct())
+    sel_ids = _materialize_runs(selected.select("run_id").distinct())
     span = key_range(runs.join(sel_ids, "run_id", "left_semi"))
     later = runs.filter(F.col("run_key") > key_literal(span[0])).join(sel_ids, "run_id", "left_anti") if span else runs.limit(0)
     # Tiers are written for every staged run: those of them without facts had no rate yet, and may have one now.
@@ -246,12 +271,12 @@ def process_arrivals(wh: Warehouse, landed: Landed, selected: DataFrame, pair=DE
     waiting = _materialize(waiting.join(wh.read("fact_quote").select("run_id").distinct(), "run_id", "left_anti"))
     report = process_runs(wh, landed, sel_ids.unionByName(waiting), pair)
     if span:
-        correct_later_facts(wh, runs, span[0], sel_ids.unionByName(waiting), pair)
+        correct_later_facts(wh, runs, span[0], sel_ids.unionByName(waiting))
         correct_assets(wh, landed, sel_ids)
     return report.join(sel_ids, "run_id", "left_semi")
 
 
-def correct_later_facts(wh: Warehouse, runs: DataFrame, first: tuple, done: DataFrame, pair=DEFAULT_PAIR) -> None:
+def correct_later_facts(wh: Warehouse, runs: DataFrame, first: tuple, done: DataFrame) -> None:
     """Bring stored facts of runs after ``first`` in line with what is stored now.
 
     Their price change and rate are found again, from the facts' own prices and
@@ -260,16 +285,15 @@ def correct_later_facts(wh: Warehouse, runs: DataFrame, first: tuple, done: Data
     """
     stored = wh._stored("fact_quote").filter(F.col(PARTITION) >= F.lit(first[0].date())).drop("run_date", "run_part")
     later = _with_order(stored.join(done, "run_id", "left_anti"), runs).filter(F.col("run_key") > key_literal(first))
-    later = _materialize(later)
+    later = _materialize(later.select(*_QUOTE, *DERIVED))
     span = key_range(later)
     if span is None:
         return
     latest = LatestQuotes(wh, runs)
     old, _ = latest.earlier(first, span[1], later.select("run_id").distinct())
-    fresh = _materialize(fact_rows(later, rate_events(wh.read("fact_rate"), runs), old, pair))
+    fresh = _materialize(fact_values(later, rate_events(wh.read("fact_rate"), runs), old))
 
-    derived = ["price_change_since_last_update", "price_change_percentage_since_last_update", "current_price_other_currency"]
-    values = lambda df, name: df.select("run_id", "id", F.struct(*derived).alias(name))
+    values = lambda df, name: df.select("run_id", "id", F.struct(*DERIVED).alias(name))
     both = values(later, "was").join(values(fresh, "is"), ["run_id", "id"], "left")
     wrong = _materialize(both.filter(~F.col("was").eqNullSafe(F.col("is"))).select("run_id", F.col("is").isNull().alias("gone")))
     if wrong.isEmpty():
@@ -277,7 +301,7 @@ def correct_later_facts(wh: Warehouse, runs: DataFrame, first: tuple, done: Data
     if not wrong.filter("gone").isEmpty():
         latest.forget_from(first)
     changed = wrong.select("run_id").distinct()
-    wh.write_runs("fact_quote", fresh.join(changed, "run_id", "left_semi"), changed)
+    wh.write_runs("fact_quote", stored.drop(*DERIVED).join(changed, "run_id", "left_semi").join(fresh, ["run_id", "id"]), changed)
 
 
 def correct_assets(wh: Warehouse, landed: Landed, arrived: DataFrame) -> None:

@@ -37,11 +37,21 @@ def _stored_schema(name: str) -> StructType:
 
 def run_partitions(runs: DataFrame, parts: int = DEFAULT_PARTS) -> DataFrame:
     """run_id -> (run_date, run_part): the partition that holds a run's rows."""
-    return runs.select(
-        "run_id",
-        F.to_date("logical_date").alias(PARTITION),
-        F.pmod(F.xxhash64("run_id"), F.lit(parts)).cast("int").alias(PART),
-    )
+    return runs.withColumns(run_place("logical_date", parts)).select("run_id", PARTITION, PART)
+
+
+def run_place(logical_date: str, parts: int) -> dict[str, F.Column]:
+    """The partition columns of rows with ``run_id`` and their run's logical date."""
+    return {PARTITION: F.to_date(logical_date), PART: F.pmod(F.xxhash64("run_id"), F.lit(parts)).cast("int")}
+
+
+def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each partition together before they are written.
+
+    Otherwise every task writes a file into every partition, and a long history
+    ends up as many tiny files. Large partitions still get several.
+    """
+    return rows.hint("rebalance", *[F.col(k) for k in keys])
 
 
 def replace_runs(spark: SparkSession, path: str, df: DataFrame, runs: DataFrame, parts: int = DEFAULT_PARTS) -> None:
@@ -49,8 +59,8 @@ def replace_runs(spark: SparkSession, path: str, df: DataFrame, runs: DataFrame,
     partitioned like the warehouse tables, replacing the rows of the runs it
     holds and keeping every other run. ``runs`` maps run_id to logical_date.
     Only the (day, part) partitions of those runs are rewritten, with a
-    dynamic partition overwrite; rows read from the table being rewritten are
-    materialised first."""
+    dynamic partition overwrite. It exchanges their files when it commits, so
+    it can still read the rows that stay."""
     keys = [PARTITION, PART]
     new = df.join(run_partitions(runs, parts), "run_id", "inner")
     jvm = spark.sparkContext._jvm
@@ -63,8 +73,8 @@ def replace_runs(spark: SparkSession, path: str, df: DataFrame, runs: DataFrame,
             keep = stored.join(new.select(*keys).distinct(), keys, "left_semi").join(
                 new.select("run_id").distinct(), "run_id", "left_anti"
             )
-            new = keep.unionByName(new).checkpoint(eager=True)
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+            new = keep.unionByName(new)
+    clustered(new, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 class Warehouse:
@@ -77,6 +87,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.runs = run_partitions(runs, parts)
+        self.parts = parts
         self._made: set[str] = set()
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -136,7 +147,7 @@ class Warehouse:
 
     def _overwrite_days(self, name: str, rows: DataFrame) -> None:
         (
-            rows.select(*_stored_schema(name).fieldNames())
+            clustered(rows.select(*_stored_schema(name).fieldNames()), PARTITION, PART)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION, PART)
@@ -149,10 +160,15 @@ class Warehouse:
 
         Runs listed in ``replaced`` (a DataFrame with ``run_id``) lose their stored
         rows even if ``df`` holds no row of them, as when a rerun rejects a run.
+        Where given, it lists every run that ``df`` may hold. A ``run_key`` in
+        ``df`` saves looking up the day of each run.
         """
         schema, part = schemas.WAREHOUSE[name]
         assert part == "run_id"
-        new = df.select(*schema.fieldNames()).join(self.runs, "run_id", "inner")
+        if "run_key" in df.columns:
+            new = df.withColumns(run_place("run_key.logical_date", self.parts)).select(*_stored_schema(name).fieldNames())
+        else:
+            new = df.select(*schema.fieldNames()).join(self.runs, "run_id", "inner")
         if not self.exists(name):
             self._overwrite_days(name, new)
             return
@@ -160,14 +176,15 @@ class Warehouse:
         if stored.isEmpty():
             self._overwrite_days(name, new)
             return
-        new = new.checkpoint(eager=True)
-        touched = new.select(PARTITION, PART).distinct()
-        keep = stored.join(touched, [PARTITION, PART], "left_semi").join(
-            new.select("run_id").distinct(), "run_id", "left_anti"
-        )
-        # The kept rows are read from the table being rewritten: materialise first.
-        self._overwrite_days(name, keep.unionByName(new).checkpoint(eager=True))
-        if replaced is not None:
+        again = replaced is not None and not stored.join(replaced, "run_id", "left_semi").isEmpty()
+        if again or replaced is None:
+            new = new.checkpoint(eager=True)
+        gone = (new if replaced is None else replaced).select("run_id").distinct()
+        touched = self.runs.join(gone, "run_id", "left_semi").select(PARTITION, PART).distinct()
+        keep = stored.join(touched, [PARTITION, PART], "left_semi").join(gone, "run_id", "left_anti")
+        # The files of a partition are exchanged when the write commits, so it can still read them.
+        self._overwrite_days(name, keep.unionByName(new))
+        if again:
             self.purge_runs(name, replaced.join(new.select("run_id"), "run_id", "left_anti"))
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -190,9 +207,11 @@ class Warehouse:
         if not hit:
             return
         touched = self.spark.createDataFrame(hit, f"{PARTITION} date, {PART} int")
-        keep = stored.join(touched, [PARTITION, PART], "left_semi").join(gone, "run_id", "left_anti").checkpoint(eager=True)
-        kept = {tuple(r) for r in keep.select(PARTITION, PART).distinct().collect()}
-        self._overwrite_days(name, keep)
+        others = stored.join(F.broadcast(touched), [PARTITION, PART], "left_semi").select("run_id", PARTITION, PART).join(gone, "run_id", "left_anti")
+        kept = {tuple(r) for r in others.select(PARTITION, PART).distinct().collect()}
+        if kept:
+            mixed = self.spark.createDataFrame(list(kept), touched.schema)
+            self._overwrite_days(name, stored.join(F.broadcast(mixed), [PARTITION, PART], "left_semi").join(gone, "run_id", "left_anti"))
         for day, part in hit:
             if (day, part) not in kept:
                 self._remove(self._part_dir(name, day, part))

@@ -1,9 +1,11 @@
-"""Jobs over long histories: few chunks."""
+"""Jobs over long histories: few chunks, few files."""
 
 from pyspark.sql import functions as F
 
+from quotelake import schemas
 from quotelake.plans.collector_jobs import chunk_unit
-from quotelake.session import configure
+from quotelake.plans.warehouse import Warehouse
+from quotelake.session import configure, new_job_dir
 
 
 def _runs(spark, days: int, each: int = 1):
@@ -14,3 +16,25 @@ def _runs(spark, days: int, each: int = 1):
 def test_longer_histories_are_cut_into_longer_chunks(spark):
     configure(spark)
     assert [chunk_unit(_runs(spark, days)) for days in (30, 150, 300, 1800)] == ["week", "month", "quarter", "year"]
+
+
+def test_each_partition_gets_one_file_and_reruns_replace_only_their_runs(spark):
+    configure(spark)
+    runs = _runs(spark, 3, each=40)
+    wh = Warehouse(spark, new_job_dir(spark, "files"), runs)
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.FACT_RATE.fields if f.name not in ("run_id", "exchange_rate")]
+    rates = lambda some, value: some.repartition(8).select("run_id", F.lit(value).cast(schemas.RATE).alias("exchange_rate"), *empty)
+    stored = lambda: {r["run_id"]: float(r["exchange_rate"]) for r in wh.read("fact_rate").collect()}
+
+    wh.write_runs("fact_rate", rates(runs, 1), runs.select("run_id"))
+    assert len(wh.read("fact_rate").inputFiles()) == 3 * 4
+    assert stored() == {f"run {i}": 1.0 for i in range(120)}
+
+    # The first ten runs come again, and the first five of them write nothing now.
+    again = runs.where("cast(substr(run_id, 5) as int) < 10")
+    wh.write_runs("fact_rate", rates(again.where("cast(substr(run_id, 5) as int) >= 5"), 2), again.select("run_id"))
+    assert stored() == {f"run {i}": 2.0 if i < 10 else 1.0 for i in range(5, 120)}
+
+    # A whole day comes again without rows.
+    wh.write_runs("fact_rate", rates(runs.limit(0), 3), runs.where("logical_date < '2025-01-02'").select("run_id"))
+    assert stored() == {f"run {i}": 1.0 for i in range(40, 120)}
