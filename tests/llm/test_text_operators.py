@@ -1,9 +1,11 @@
 """Text operators against brute-force versions and round trips, on small rows with odd ones among them."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -112,6 +114,22 @@ def test_repeated_passages_equal_a_scan_of_all_starts(docs, rows, empty):
     assert suffixes.without_repeats(clashing).where("spans = 1 and row_key = 'x' and start = 2").count() == len(rows)
 
 
+def test_refining_many_cells_takes_little_memory():
+    # Made-up cells: 40,000 strings of 287 random bytes, two for each q-gram.
+    n, width = 40_000, 200
+    columns = {
+        "keys": np.arange(n, dtype="i8"), "starts": np.zeros(n, "<u4"), "sizes": np.full(n, 88, "<u2"), "kinds": np.full(n, suffixes.OPEN, "u1"),
+        "grams": np.arange(n, dtype="<u4") // 2, "texts": np.random.default_rng(1).integers(0, 256, n * (88 + width - 1), "u1"),
+    }
+    table = pa.table({name: [c.tobytes()] for name, c in columns.items()})
+    tracemalloc.start()
+    try:
+        assert suffixes._refine_cells(width)(table).num_rows == 0
+        assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_refinement_equals_a_count_of_all_strings():
     rng = np.random.default_rng(5)
     for width in (48, 50, 200):
