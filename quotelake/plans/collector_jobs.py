@@ -16,6 +16,7 @@ from quotelake.operators.fx import fx_batches
 from quotelake.operators.listings import normalize_stage
 from quotelake.operators.rates import rate_events
 from quotelake.plans.collector import (
+    DERIVED,
     Landed,
     asset_rows,
     currency_rows,
@@ -330,23 +331,29 @@ def recover_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     first_try = landed.fx.withColumn("try", F.row_number().over(tries)).filter("try = 1").drop("try")
     wh = _warehouse(spark, "recover", landed)
     process_runs(wh, replace(landed, fx=first_try), _all_runs(landed))
-    before = wh.read("fact_quote").checkpoint(eager=True)
+    before = fact_states(wh.read("fact_quote")).checkpoint(eager=True)
 
     outcome = lambda fx, name: fx_batches(fx).select("run_id", F.struct("accepted", "exchange_rate", "exchange_rate_date").alias(name))
     retried = landed.fx.groupBy("run_id").count().filter("count > 1").select("run_id")
     again = landed.fx.join(retried, "run_id", "left_semi")
     changed = outcome(first_try.join(retried, "run_id", "left_semi"), "was").join(outcome(again, "is"), "run_id")
     process_arrivals(wh, landed, changed.filter(~F.col("was").eqNullSafe(F.col("is"))).select("run_id"))
-    return changed_facts(before, wh.read("fact_quote"))
+    return changed_facts(before, fact_states(wh.read("fact_quote")))
+
+
+def fact_states(facts: DataFrame) -> DataFrame:
+    """What tells whether a quote fact changed: its keys, derived values and a SHA-256 digest of all columns."""
+    text = F.to_json(F.struct(*facts.columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    return facts.select("run_id", "id", *DERIVED, F.unhex(F.sha2(text, 256)).alias("digest"))
 
 
 def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Quote facts that differ in any column between two states of the fact table, with their present values."""
-    facts = lambda df, name: df.select("run_id", "id", F.struct(*[c for c in df.columns if c not in ("run_id", "id")]).alias(name))
+    """Quote facts that differ in any column between two :func:`fact_states` of the fact table, with their present values."""
+    facts = lambda df, name: df.select("run_id", "id", F.struct("digest", *DERIVED).alias(name))
     both = facts(before, "was").join(facts(after, "is"), ["run_id", "id"], "full_outer")
     action = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "removed").otherwise("corrected")
-    values = ["price_change_since_last_update", "price_change_percentage_since_last_update", "current_price_other_currency"]
-    return both.filter(~F.col("was").eqNullSafe(F.col("is"))).select("run_id", "id", action.alias("action"), *[F.col(f"is.{c}") for c in values])
+    differs = ~F.col("was.digest").eqNullSafe(F.col("is.digest"))
+    return both.filter(differs).select("run_id", "id", action.alias("action"), *[F.col(f"is.{c}") for c in DERIVED])
 
 
 def take_in_feeds(wh: Warehouse, pages: DataFrame, fx: DataFrame, run_log: DataFrame, landed_path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.plans.collector_jobs import chunk_unit
+from quotelake.plans.collector_jobs import changed_facts, chunk_unit, fact_states
 from quotelake.plans.warehouse import Warehouse
 from quotelake.session import configure, new_job_dir
 
@@ -38,3 +38,17 @@ def test_each_partition_gets_one_file_and_reruns_replace_only_their_runs(spark):
     # A whole day comes again without rows.
     wh.write_runs("fact_rate", rates(runs.limit(0), 3), runs.where("logical_date < '2025-01-02'").select("run_id"))
     assert stored() == {f"run {i}": 1.0 for i in range(40, 120)}
+
+
+def test_changed_facts_are_found_by_few_columns(spark):
+    configure(spark)
+    # Made-up facts: one stays, one differs by a microsecond, one in which column is null, one goes and one comes.
+    def facts(rows):
+        given = spark.createDataFrame(rows, "id string, ath_date string, total_supply long, max_supply long")
+        return fact_states(given.select(*[(F.col(f.name) if f.name in given.columns else F.lit("1")).cast(f.dataType).alias(f.name) for f in schemas.FACT_QUOTE.fields if f.dataType.typeName() != "timestamp_ntz" or f.name == "ath_date"]))
+
+    at = "2025-01-01 00:00:00.00000"
+    before = facts([("same", at + "1", 1, None), ("time", at + "1", 1, 1), ("null", at, 7, None), ("gone", at, 1, 1)])
+    after = facts([("same", at + "1", 1, None), ("time", at + "2", 1, 1), ("null", at, None, 7), ("new", at, 1, 1)])
+    assert len(before.columns) == 6
+    assert {r["id"]: r["action"] for r in changed_facts(before, after).collect()} == {"time": "corrected", "null": "corrected", "gone": "removed", "new": "added"}
