@@ -26,6 +26,9 @@ from quotelake import schemas
 PARTITION = "run_date"
 PART = "run_part"
 DEFAULT_PARTS = 4
+#: Tables with a few short rows a run. Their time goes into making files, so all tasks share the partitions;
+#: gathered by size, the partitions of years would be written by one task.
+FEW_ROWS = {"fact_rate", "fact_tier"}
 
 
 def _stored_schema(name: str) -> StructType:
@@ -146,9 +149,13 @@ class Warehouse:
         return self._stored(name).select(*schema.fieldNames())
 
     def _overwrite_days(self, name: str, rows: DataFrame) -> None:
+        rows = rows.select(*_stored_schema(name).fieldNames())
+        if name in FEW_ROWS:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, PARTITION, PART)
+        else:
+            rows = clustered(rows, PARTITION, PART)
         (
-            clustered(rows.select(*_stored_schema(name).fieldNames()), PARTITION, PART)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION, PART)
             .parquet(self.path(name))

@@ -52,3 +52,13 @@ def test_changed_facts_are_found_by_few_columns(spark):
     after = facts([("same", at + "1", 1, None), ("time", at + "2", 1, 1), ("null", at, None, 7), ("new", at, 1, 1)])
     assert len(before.columns) == 6
     assert {r["id"]: r["action"] for r in changed_facts(before, after).collect()} == {"time": "corrected", "null": "corrected", "gone": "removed", "new": "added"}
+
+
+def test_all_tasks_share_the_partitions_of_small_tables(spark):
+    configure(spark)
+    runs = _runs(spark, 60)
+    wh = Warehouse(spark, new_job_dir(spark, "tasks"), runs)
+    wh.write_runs("fact_rate", runs.select("run_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.FACT_RATE.fields if f.name != "run_id"]))
+    files = wh.read("fact_rate").inputFiles()
+    # A file's name starts with the number of the task that wrote it.
+    assert len(files) == 60 and len({f.rsplit("/", 1)[1].split("-")[1] for f in files}) > 1
