@@ -33,6 +33,14 @@ def test_percentages_are_exact(spark):
         assert x == (rounded(EXACT.divide(d * 100, b)) if b else None), (d, b)
 
 
+def test_percentages_are_exact_around_changes_of_one_and_baselines_of_a_hundred(spark):
+    changes = [Decimal(x) for x in ("0", "0.999999999999999999", "-0.999999999999999999", "1.000000000000000001", "0.123456789012345678")]
+    baselines = [Decimal(x) for x in ("1e-18", "-3e-18", "0.7", "99.999999999999999999", "100", "-100.000000000000000001")]
+    df = spark.createDataFrame(list(product(changes, baselines)), "d decimal(38,18), b decimal(38,18)").withColumn("x", percent_change("d", "b"))
+    for d, b, x in df.collect():
+        assert x == rounded(EXACT.divide(d * 100, b)), (d, b)
+
+
 def test_very_large_operands_do_not_stop_the_job(spark):
     df = spark.createDataFrame([(Decimal("1e15"), Decimal("2e15"))], "d decimal(38,18), b decimal(38,18)")
     assert df.select(percent_change("d", "b")).first()[0] == 50
